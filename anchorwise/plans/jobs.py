@@ -16,6 +16,9 @@ from anchorwise.operators import catalog as cat
 from anchorwise.operators import episodes as ep
 from anchorwise.operators import features as fx
 from anchorwise.operators import ordering as od
+from anchorwise.operators import preprocess as pp
+from anchorwise.operators import profile as pf
+from anchorwise.operators import splits as sp
 from anchorwise.session import new_work_dir
 from anchorwise.sources import ingest
 from anchorwise.sources.tables import RAW_TABLES, load_tables, read_table
@@ -157,3 +160,81 @@ def rank_within_group(spark: SparkSession, root: str) -> DataFrame:
     ranked = od.ordinal_rank(reports.withColumn("stress", F.when(~F.isnan("stress"), F.col("stress"))),
                              "stress", "record_id", by=["participant_id"], out="stress_rank")
     return ranked.select("record_id", "participant_id", "stress", "stress_rank")
+
+
+# ---------------------------------------------------------------------------
+# Profiles, splits and preprocessing
+# ---------------------------------------------------------------------------
+
+
+HOLDOUT_FOLD = 1
+STUDY_SEED = 42
+
+
+def column_modes(spark: SparkSession, root: str) -> DataFrame:
+    roster = read_table(spark, root, "roster")
+    return pf.column_modes(roster, ["site", "device_model", "age_band", "cohort"])
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    return pp.class_weights(_episodes(spark, root), "target_sleep_success_15")
+
+
+def stratified_group_folds(spark: SparkSession, root: str) -> DataFrame:
+    return sp.stratified_group_folds(_episodes(spark, root), k=5, seed=STUDY_SEED)
+
+
+def _folded(spark: SparkSession, root: str) -> DataFrame:
+    return sp.hash_folds(_episodes(spark, root), k=5, seed=STUDY_SEED)
+
+
+def _training(spark: SparkSession, root: str) -> DataFrame:
+    return _folded(spark, root).where(F.col("fold") != HOLDOUT_FOLD)
+
+
+def group_holdout(spark: SparkSession, root: str) -> DataFrame:
+    return sp.group_holdout(_training(spark, root), seed=STUDY_SEED + HOLDOUT_FOLD)
+
+
+def oversample_minority(spark: SparkSession, root: str) -> DataFrame:
+    return sp.oversample_plan(_training(spark, root), ratio=0.667, seed=STUDY_SEED)
+
+
+def fold_balance(spark: SparkSession, root: str) -> DataFrame:
+    return sp.fold_balance(_folded(spark, root), k=5, ratio=0.667)
+
+
+HR_MEANS = ["hrv_3h_hr_mean", "hrv_6h_hr_mean"]
+
+
+def _hr_means(spark: SparkSession, root: str) -> DataFrame:
+    folds = _folded(spark, root).select(fx.ANCHOR_ID, "fold")
+    return lookback_stats(spark, root).select(fx.ANCHOR_ID, *HR_MEANS).join(folds, fx.ANCHOR_ID)
+
+
+def impute_median(spark: SparkSession, root: str, approximate: bool = False) -> DataFrame:
+    df = _hr_means(spark, root)
+    medians = pp.fit_medians(df.where(F.col("fold") != HOLDOUT_FOLD), HR_MEANS,
+                             approximate=approximate)
+    return pp.apply_medians(df, medians, HR_MEANS).select(fx.ANCHOR_ID, *HR_MEANS)
+
+
+def approx_impute_median(spark: SparkSession, root: str) -> DataFrame:
+    return impute_median(spark, root, approximate=True)
+
+
+def standardize(spark: SparkSession, root: str) -> DataFrame:
+    df = _hr_means(spark, root)
+    train = df.where(F.col("fold") != HOLDOUT_FOLD)
+    filled = pp.apply_medians(df, pp.fit_medians(train, HR_MEANS), HR_MEANS)
+    scaling = pp.fit_scaling_exact(filled.where(F.col("fold") != HOLDOUT_FOLD), HR_MEANS)
+    out = pp.apply_scaling(filled, scaling, HR_MEANS, suffix="_z")
+    return out.select(fx.ANCHOR_ID, *[c + "_z" for c in HR_MEANS])
+
+
+def encode_categoricals(spark: SparkSession, root: str) -> DataFrame:
+    roster = read_table(spark, root, "roster").select("participant_id", "device_model")
+    df = _folded(spark, root).join(roster.dropDuplicates(["participant_id"]), "participant_id",
+                                   "left")
+    levels = pp.fit_levels(df.where(F.col("fold") != HOLDOUT_FOLD), "device_model")
+    return pp.one_hot_long(df, levels, "device_model", fx.ANCHOR_ID)
