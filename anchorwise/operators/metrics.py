@@ -157,11 +157,12 @@ def roc_curve(df: DataFrame, label: str, score: str, by=()) -> DataFrame:
     df, by, dropped = _with_group(df, by)
     counts = _score_counts(df, label, score, by)
     cum = running_totals(counts, score, {"pos": "_pos", "neg": "_neg"}, by=by, descending=True)
-    totals = counts.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
+    totals = counts.groupBy(*by).agg(F.sum("_pos").alias("_total_pos"),
+                                     F.sum("_neg").alias("_total_neg"))
     out = cum.join(totals, by).select(
         *by, F.col(score).cast("double").alias("threshold"),
-        safe_ratio(F.col("cum_neg"), F.col("_N")).alias("fpr"),
-        safe_ratio(F.col("cum_pos"), F.col("_P")).alias("tpr"))
+        safe_ratio(F.col("cum_neg"), F.col("_total_neg")).alias("fpr"),
+        safe_ratio(F.col("cum_pos"), F.col("_total_pos")).alias("tpr"))
     return _finish(out, dropped)
 
 
@@ -195,11 +196,11 @@ def pr_curve(df: DataFrame, label: str, score: str, by=()) -> DataFrame:
     counts = _score_counts(stacked, "_y", "_s", [*by, "class"])
     cum = running_totals(counts, "_s", {"pos": "_pos", "rows": "_n"}, by=[*by, "class"],
                          descending=True)
-    totals = counts.groupBy(*by, "class").agg(F.sum("_pos").alias("_P"))
+    totals = counts.groupBy(*by, "class").agg(F.sum("_pos").alias("_total_pos"))
     return cum.join(totals, [*by, "class"]).select(
         *by, "class", F.col("_s").alias("threshold"),
         safe_ratio(F.col("cum_pos"), F.col("cum_rows")).alias("precision"),
-        safe_ratio(F.col("cum_pos"), F.col("_P")).alias("recall"))
+        safe_ratio(F.col("cum_pos"), F.col("_total_pos")).alias("recall"))
 
 
 def average_precision(df: DataFrame, label: str, score: str, by=()) -> DataFrame:
@@ -306,8 +307,9 @@ def apply_thresholds(df: DataFrame, score: str, thresholds: DataFrame, fold: str
     is broadcast.
     """
     by = _by(by)
-    t = thresholds.select(*by, fold, F.col("threshold").alias("_t"))
-    out = df.join(F.broadcast(t), [*by, fold], "left")
+    keys = [c for c in [*by, fold] if c in thresholds.columns]
+    t = thresholds.select(*keys, F.col("threshold").alias("_t"))
+    out = df.join(F.broadcast(t), keys, "left")
     p = F.col(score)
     return out.withColumns({
         "risk": 1 - p,
@@ -342,8 +344,9 @@ def prediction_summary(scored: DataFrame, thresholds: DataFrame, by: Sequence[st
     top = top_risk_lift(scored, label, score, key, by).select(
         *by, F.col("precision").alias("top20_precision"), F.col("recall").alias("top20_recall"),
         F.col("lift").alias("top20_lift"))
+    keys = [c for c in [*by, fold] if c in thresholds.columns]
     present = scored.select(*by, fold).distinct().join(
-        thresholds.select(*by, fold, "threshold"), [*by, fold], "left")
+        thresholds.select(*keys, "threshold"), keys, "left")
     thr = present.groupBy(*by).agg(F.avg("threshold").alias("threshold_mean"),
                                    F.stddev_pop("threshold").alias("threshold_std"))
     dflt = decision_metrics(scored, label, "predicted_success_default", by, "_default").drop("rows")
