@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from anchorwise.operators import catalog as cat
 from anchorwise.operators import episodes as ep
 from anchorwise.operators import features as fx
+from anchorwise.operators import importance as imp
+from anchorwise.operators import inference as inf
+from anchorwise.operators import models as md
 from anchorwise.operators import ordering as od
 from anchorwise.operators import preprocess as pp
 from anchorwise.operators import profile as pf
@@ -238,3 +241,99 @@ def encode_categoricals(spark: SparkSession, root: str) -> DataFrame:
                                    "left")
     levels = pp.fit_levels(df.where(F.col("fold") != HOLDOUT_FOLD), "device_model")
     return pp.one_hot_long(df, levels, "device_model", fx.ANCHOR_ID)
+
+
+# ---------------------------------------------------------------------------
+# Logistic models and inference on the core design
+# ---------------------------------------------------------------------------
+
+LOGIT_FEATURES = ["bed_hour", "is_weekend", "prev_latency_minutes", "latency_mean_3"]
+LOGIT_GROUPS = {"bed_hour": "temporal", "is_weekend": "temporal",
+                "prev_latency_minutes": "history", "latency_mean_3": "history"}
+LABEL = "target_sleep_success_15"
+
+
+def _core(spark: SparkSession, root: str) -> DataFrame:
+    return fx.core_feature_matrix(_episodes(spark, root)).select(
+        fx.ANCHOR_ID, "participant_id", LABEL, *LOGIT_FEATURES)
+
+
+def logit_design(spark: SparkSession, root: str) -> DataFrame:
+    """Core features median-filled and standardized over all valid episodes."""
+    core = _core(spark, root)
+    design = md.fit_design(core, LOGIT_FEATURES, standardize=True)
+    return design.apply(core)
+
+
+def _logit(spark: SparkSession, root: str):
+    design = logit_design(spark, root).persist()
+    fit, cov, ccov = inf.logit_summary(design, LOGIT_FEATURES, LABEL, "participant_id")
+    return design, fit, cov, ccov
+
+
+def logit_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    _, fit, cov, _ = _logit(spark, root)
+    return inf.coefficient_table(spark, fit, cov, "model")
+
+
+def cluster_robust_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    _, fit, _, ccov = _logit(spark, root)
+    return inf.coefficient_table(spark, fit, ccov, "cluster")
+
+
+def logit_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
+    design, fit, _, _ = _logit(spark, root)
+    return inf.fit_statistics(spark, design, fit, LABEL)
+
+
+def hosmer_lemeshow(spark: SparkSession, root: str) -> DataFrame:
+    design, fit, _, _ = _logit(spark, root)
+    return inf.hosmer_lemeshow(md.score_logistic(design, fit, "p"), LABEL, "p")
+
+
+def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
+    return inf.variance_inflation(spark, logit_design(spark, root), LOGIT_FEATURES)
+
+
+def significant_effects(spark: SparkSession, root: str) -> DataFrame:
+    design, fit, _, ccov = _logit(spark, root)
+    coefs = inf.coefficient_table(spark, fit, ccov, "cluster")
+    vif = inf.variance_inflation(spark, design, LOGIT_FEATURES)
+    return inf.significant_effects(coefs, vif)
+
+
+def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
+    fit = md.fit_logistic(logit_design(spark, root), LOGIT_FEATURES, LABEL, l2=1.0)
+    return spark.createDataFrame(fit.as_rows(), "feature string, coefficient double")
+
+
+def _fold_fit(core: DataFrame, holdout: int):
+    train = core.where(F.col("fold") != holdout)
+    model = md.fit_family(train, LOGIT_FEATURES, LABEL, "logistic_regression")
+    return model
+
+
+def score_rows(spark: SparkSession, root: str) -> DataFrame:
+    core = sp.hash_folds(_core(spark, root), k=5, seed=STUDY_SEED).persist()
+    model = _fold_fit(core, HOLDOUT_FOLD)
+    return model.score(core.where(F.col("fold") == HOLDOUT_FOLD)).select(fx.ANCHOR_ID, "p_success")
+
+
+def mean_fold_importance(spark: SparkSession, root: str) -> DataFrame:
+    core = sp.hash_folds(_core(spark, root), k=5, seed=STUDY_SEED).persist()
+    # The folds present are at most five numbers.
+    folds = [r.fold for r in core.select("fold").distinct().collect()]
+    rows = []
+    for f in sorted(folds):
+        for feat, imp in _fold_fit(core, f).importances():
+            rows.append((feat, int(f), imp))
+    imps = spark.createDataFrame(rows, "feature string, fold int, importance double")
+    return imps.groupBy("feature").agg(F.avg("importance").alias("mean_importance"),
+                                       F.count(F.lit(1)).cast("int").alias("models"))
+
+
+def group_importance(spark: SparkSession, root: str) -> DataFrame:
+    coefs = fit_logistic(spark, root).where(F.col("feature") != md.INTERCEPT)
+    groups = spark.createDataFrame(list(LOGIT_GROUPS.items()), "feature string, feature_group string")
+    return imp.group_importance(coefs.select("feature", F.abs("coefficient").alias("importance")),
+                                groups)
