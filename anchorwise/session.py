@@ -19,10 +19,16 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "anchorwise",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's default settings."""
+    """Create (or reuse) a session with the library's default settings.
+
+    In local mode the driver JVM is also the only executor, so it gets a
+    larger heap than Spark's 1 GB default.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", "8g")
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
