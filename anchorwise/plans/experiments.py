@@ -91,13 +91,13 @@ def run_fold(matrix: DataFrame, exp: Experiment, fold: int, seed: int = 42,
     fit_part = train.join(sides.where(F.col("side") == "fit").select(ENTITY), ENTITY, "left_semi")
     val_part = train.join(sides.where(F.col("side") == "validation").select(ENTITY), ENTITY,
                           "left_semi")
-    inner = md.fit_family(_weights(fit_part, exp, seed + 100 + fold), feats, LABEL,
+    inner = md.fit_family(_weights(fit_part, exp, seed), feats, LABEL,
                           exp.model_name, weight="_w", seed=seed + 100 + fold, overrides=overrides)
     val_scored = inner.score(val_part)
     curve = mt.threshold_curve(val_scored, LABEL, "p_success", keep_key=True).persist()
     best = mt.choose_threshold(curve).first()
     threshold = float(best["threshold"]) if best is not None else 0.5
-    outer = md.fit_family(_weights(train, exp, seed + 200 + fold), feats, LABEL,
+    outer = md.fit_family(_weights(train, exp, seed), feats, LABEL,
                           exp.model_name, weight="_w", seed=seed + 200 + fold, overrides=overrides)
     p = F.col("p_success")
     preds = outer.score(test).select(
@@ -121,14 +121,19 @@ def run_study(matrix: DataFrame, experiments: Sequence[Experiment], out_dir: str
     """Run every experiment's folds, write the outputs and summarize them.
 
     ``matrix`` holds one row per episode with the label, entity, fold and
-    every feature any experiment uses; it is persisted once and shared.  The
+    every feature any experiment uses; it is written once, read back,
+    persisted and shared.  The
     outputs (predictions, thresholds, curves, fold balance, status) are
     written under ``out_dir`` partitioned by experiment keys and read back,
     which cuts the lineage of the many fits.  With ``tolerate_failures`` a
     failing model is recorded with its reason and the study goes on.
     """
     spark = matrix.sparkSession
-    matrix = matrix.persist()
+    # Every fold, holdout and resampling step reads the matrix several times;
+    # a written copy keeps those plans to a Parquet scan instead of repeating
+    # the whole feature lineage in each of them.
+    write_table(matrix, f"{out_dir}/matrix")
+    matrix = spark.read.parquet(f"{out_dir}/matrix").persist()
     # Folds are at most a handful of numbers.
     folds = sorted(r[0] for r in matrix.select(fold_col).distinct().collect())
     jobs = [(e, f) for e in experiments for f in folds]

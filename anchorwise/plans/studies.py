@@ -331,3 +331,33 @@ def sleep_onset_analysis(spark: SparkSession, root: str) -> DataFrame:
     ])
     write_json(items.coalesce(1), f"{out}/summary")
     return items
+
+
+# ---------------------------------------------------------------------------
+# Out-of-fold predictions and single-model fits on the core logistic design
+# ---------------------------------------------------------------------------
+
+def _core_folded(spark: SparkSession, root: str) -> DataFrame:
+    """Core logistic design (raw, unfilled) with hashed participant folds."""
+    from anchorwise.plans import jobs
+    return sp.hash_folds(jobs._core(spark, root), k=FOLDS, seed=SEED)
+
+
+def out_of_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold grouped out-of-fold logistic scores, threshold tuned per fold.
+
+    Per fold the training side is split by grouped holdout, the fit part is
+    oversampled (as copy weights) and fitted, the threshold of best balanced
+    accuracy is chosen on the validation participants, and the model refitted
+    on the whole oversampled training side scores the held-out fold.
+    Predictions, thresholds, curves and fold balance are written under a
+    fresh folder of the checkpoint root.
+    """
+    from anchorwise.plans import jobs
+    matrix = _core_folded(spark, root)
+    exp = Experiment("core_logit", tuple(jobs.LOGIT_FEATURES))
+    res = run_study(matrix, [exp], new_work_dir(spark, "oof"), seed=SEED)
+    return res.predictions.select(
+        F.col("episode_id").cast("bigint"), "participant_id", F.col("fold").cast("int"),
+        "p_success", "p_slow", F.col("predicted_success_default").cast("int"),
+        F.col("predicted_success_tuned").cast("int"), "threshold")
