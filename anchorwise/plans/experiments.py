@@ -116,7 +116,7 @@ def _tag(df: DataFrame, exp: Experiment) -> DataFrame:
 
 
 def run_study(matrix: DataFrame, experiments: Sequence[Experiment], out_dir: str,
-              fold_col: str = "fold", seed: int = 42, workers: int = 4,
+              fold_col: str = "fold", seed: int = 42, workers: int = 8,
               tolerate_failures: bool = False) -> StudyResult:
     """Run every experiment's folds, write the outputs and summarize them.
 

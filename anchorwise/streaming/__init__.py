@@ -1,0 +1,8 @@
+"""Streaming entry points.
+
+The study is batch: every look-back window is relative to its own anchor
+(a bedtime), so the features are range joins over finished tables rather
+than event-time windows with watermarks.  No job here runs continuously; the
+package marks where an incremental variant (for example upserting late
+re-synced daily scores per micro-batch) would live.
+"""
