@@ -1,4 +1,4 @@
--- HRV window means with gaps filled by the training (stand-in folds 2-5) median.
+-- HRV window means with gaps filled by the training (hashed folds 2-5) median.
 WITH s AS (WITH v AS (SELECT DISTINCT episode_id, participant_id, bedtime_start_timestamp, onset_latency_seconds FROM sleep_episodes WHERE participant_id IS NOT NULL AND bedtime_start_timestamp IS NOT NULL AND onset_latency_seconds IS NOT NULL AND NOT (CAST(onset_latency_seconds AS VARCHAR) = 'nan') AND onset_latency_seconds BETWEEN 0 AND 14400), a AS (SELECT episode_id, participant_id, epoch_us(bedtime_start_timestamp) AS a_us FROM v),
 d AS (SELECT DISTINCT participant_id, ts,
              CASE WHEN (CAST(hr AS VARCHAR) = 'nan') THEN NULL ELSE hr END AS hr,
