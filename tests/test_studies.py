@@ -54,3 +54,11 @@ def test_importance_credits_encoded_columns_to_their_source(spark, sf001):
     assert "weekday" in set(got["source_feature"])
     assert not any(s.startswith("weekday_") for s in got["source_feature"])
     assert len(got) == len(fits.CORE_INPUTS) + 1
+
+
+def test_kernel_svm_scores_are_calibrated_probabilities(spark, sf001):
+    got = fits.fit_kernel_svm(spark, sf001).toPandas()
+    core = fits.core_design(spark, sf001).where(F.col("fold") == fits.HOLDOUT_FOLD)
+    assert len(got) == core.count()
+    assert got["p_success"].between(0, 1).all()
+    assert got["p_success"].nunique() > 1
