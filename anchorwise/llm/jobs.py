@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from anchorwise.llm.benchmark_overlap import mark_overlap
 from anchorwise.llm.exact_copies import exact_classes
+from anchorwise.llm.pseudonyms import pseudonymize
+from anchorwise.llm.repeated_passages import repeated_passages
 from anchorwise.llm.secret_scan import find_secrets, train_ratio
+from anchorwise.llm.shingle_join import shingle_components
 from anchorwise.llm.token_trie import decode_ids, encode_text, read_vocabulary
 from anchorwise.llm.toxic_grammar import ToxicGrammar, learn_grammar, toxicity
 from anchorwise.llm.url_rules import judge_urls
@@ -112,3 +115,24 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by nine tenths or more of their three-word shingles."""
+    return shingle_components(_table(spark, root, "documents"))
+
+
+def pseudonymized_documents(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """The documents that hold personal data, with pseudonyms in its place.
+
+    All other documents stay as they are and are not listed.  ``key`` defaults to the
+    environment's PSEUDONYM_KEY, else to one that anybody can undo.
+    """
+    key = key or os.environ.get("PSEUDONYM_KEY", "public").encode()
+    done = _table(spark, root, "documents").select("doc_id", pseudonymize("text", key).alias("new"))
+    return done.where(F.size("new.found") > 0).select("doc_id", F.size("new.found").alias("n_values"), "new.found", "new.text")
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs that documents share, and where they are to be removed."""
+    return repeated_passages(_table(spark, root, "documents"))

@@ -136,7 +136,7 @@ class WordTrie:
     def _add_chunks(self, chunks: set[str]) -> None:
         """Stretches without white space: normal form C, lower case letter by letter, cut into words."""
         cut = {c: self.words(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks}
-        self.add({w for words in cut.values() for w in words} - self.codes.keys())
+        self.add({w for words in cut.values() for w in words if w not in self.codes})
         self.chunks.update((c, b"".join([self.codes[w] for w in words])) for c, words in cut.items())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -150,8 +150,7 @@ class WordTrie:
         if len(self.chunks) + len(self.codes) > self.max_words:
             self.chunks = {mark: np.int32(n).tobytes() for mark, n in self.special.items()}
             self.codes = {}
-        new = {c for row in rows for c in row} - self.chunks.keys()
-        self._add_chunks(new)
+        self._add_chunks({c for row in rows for c in row if c not in self.chunks})
         return [b"".join([self.chunks[c] for c in row]) for row in rows]
 
 
