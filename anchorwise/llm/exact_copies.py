@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anchorwise.llm.storage import small_side, stored
+
 
 def _printed(docs: DataFrame, text_col: str) -> DataFrame:
     body = F.coalesce(F.col(text_col), F.lit(""))
@@ -47,7 +49,7 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     The row with the largest id stays; of rows that repeat that id and text, one does.
     """
-    copies = copied_texts(docs, id_col, text_col).select(
+    copies = small_side(stored(copied_texts(docs, id_col, text_col), "copies"), 1_000_000).select(
         F.struct("h1", "h2", "sha").alias("_print"), F.col("keep_id").alias("_keep"), F.lit(True).alias("_shared"))
     marked = _printed(docs, text_col).join(copies, "_print", "left")
     single = marked.where("_shared is null").select(*docs.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorwise.llm.components import connected_components
-from anchorwise.llm.storage import stored
+from anchorwise.llm.storage import small_side, stored
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
@@ -199,7 +199,7 @@ def shingle_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     shared = entries.groupBy("list").agg(F.min("id").alias("hood"), F.max("id").alias("last")).where("hood < last").drop("last")
     hoods = stored(entries.join(shared, "list").select("hood", "id").distinct(), "hoods")
 
-    texts = rows.join(hoods.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    texts = rows.join(small_side(hoods.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"])
     links = link_neighbourhoods(hoods, texts, width=width, least=least, sets_per_task=sets_per_task)
     reached = connected_components(links)
     return (named.join(reached, named["set"] == reached["node"], "left")
@@ -209,5 +209,5 @@ def shingle_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 def drop_near_copies(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without all but the smallest id of each component; options as above."""
     found = shingle_components(docs, id_col=id_col, **options)
-    others = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(others, id_col, "left_anti").select(*docs.columns)
+    others = stored(found.where(F.col(id_col) != F.col("component_id")).select(id_col), "near-copies")
+    return docs.join(small_side(others), id_col, "left_anti").select(*docs.columns)
