@@ -27,17 +27,19 @@ def train_ratio(samples: DataFrame, value_col: str = "value", label_col: str = "
 
     ``samples`` holds strings with a boolean label.  Only pair counts leave the
     executors, at most 2 x 67 x 68 of them.  Nulls and characters outside the alphabet are
-    passed over; one is added to each count, so without samples every ratio is zero.
+    passed over.  Without samples every ratio is zero.
     """
     value = F.concat(F.lit(" "), value_col)
     pairs = (samples.where(F.col(value_col).isNotNull() & F.col(label_col).isNotNull())
              .select(F.col(label_col).alias("label"), F.explode(F.transform(
                  F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(value) - 1)), lambda n: value.substr(n, F.lit(2)))).alias("pair"))
              .where(F.col("pair").rlike("^[ A-Za-z0-9+/_=-][A-Za-z0-9+/_=-]$")).groupBy("label", "pair").count())
-    counts = np.ones((2, len(ALPHABET) + 1, len(ALPHABET)))
+    counts = np.zeros((2, len(ALPHABET) + 1, len(ALPHABET)))
     for label, pair, n in pairs.collect():
         counts[int(label), ALPHABET.find(pair[0]), ALPHABET.index(pair[1])] += n  # a blank is the last row, -1
-    chance = np.log(counts / counts.sum(axis=2, keepdims=True))
+    single = counts.sum(axis=1, keepdims=True) + 1  # pairs seen too rarely fall back on how common the character is
+    single /= single.sum(axis=2, keepdims=True)
+    chance = np.log((counts + 10 * single) / (counts.sum(axis=2, keepdims=True) + 10))
     return chance[1] - chance[0]
 
 

@@ -41,14 +41,13 @@ class WordTrie:
     bounded however many distinct words a corpus has.
     """
 
-    def __init__(self, spec: str, max_words: int = 600_000):
+    def __init__(self, spec: str, max_words: int = 400_000):
         spec = json.loads(spec)
         model = spec["model"]
         self.end, self.vocab, self.max_words = model["end_of_word_suffix"], model["vocab"], max_words
         merges = (tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"])
         self.rank = {pair: n for n, pair in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.text_of = {n: token for token, n in (self.vocab | self.special).items()}
         self.inner = {t: t for t in self.vocab if not t.endswith(self.end)}
         self.final = {t.removesuffix(self.end): t for t in self.vocab if t.endswith(self.end)}
         self.longest = max(map(len, self.inner | self.final))
@@ -139,8 +138,20 @@ class WordTrie:
         self.add({w for words in cut.values() for w in words if w not in self.codes})
         self.chunks.update((c, b"".join([self.codes[w] for w in words])) for c, words in cut.items())
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's token ids as packed 32-bit numbers."""
+    def encode(self, texts: list[str | None], chars: int = 4_000_000) -> list[bytes]:
+        """Each text's token ids as packed 32-bit numbers.
+
+        Takes about ``chars`` characters at once, so that few words are held apart.
+        """
+        out, start, held = [], 0, 0
+        for stop, text in enumerate(texts, 1):
+            held += len(text or "")
+            if held >= chars or stop == len(texts):
+                out += self._encode(texts[start:stop])
+                start, held = stop, 0
+        return out
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         rows = []
         for text in texts:
             parts = self.marks.split(text or "") if self.special else [text or ""]
@@ -160,6 +171,12 @@ def _trie(spec: str) -> WordTrie:
     return WordTrie(spec)
 
 
+@lru_cache(maxsize=1)
+def _names(spec: str) -> dict[int, str]:
+    spec = json.loads(spec)
+    return {n: token for token, n in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The tokenizer file's JSON text, from any store that Spark reads."""
     return spark.read.text(path, wholetext=True).first()[0]
@@ -186,7 +203,7 @@ def decode_ids(ids: Column | str, spec: str) -> Column:
     The vocabulary file names no decoder, and this is how such tokens are written out.
     """
     def texts(rows: pa.Array) -> pa.Array:
-        name = _trie(spec).text_of
+        name = _names(spec)
         return pa.array([" ".join([name[i] for i in row.values.to_pylist()]) if row.is_valid else "" for row in rows], pa.string())
 
     return F.arrow_udf(texts, "string")(ids)
