@@ -41,7 +41,7 @@ class WordTrie:
     bounded however many distinct words a corpus has.
     """
 
-    def __init__(self, spec: str, max_words: int = 400_000):
+    def __init__(self, spec: str, max_words: int = 1_000_000):
         spec = json.loads(spec)
         model = spec["model"]
         self.end, self.vocab, self.max_words = model["end_of_word_suffix"], model["vocab"], max_words
@@ -158,9 +158,10 @@ class WordTrie:
             # str.split also cuts at the four separator controls, which are not white space here
             rows.append([p for n, part in enumerate(parts) for p in ([part] if n % 2 else WHITE.split(part) if CONTROLS.search(part) else part.split())])
             self.chunks.update((mark, np.int32(self.special[mark]).tobytes()) for mark in parts[1::2])
-        if len(self.chunks) + len(self.codes) > self.max_words:
-            self.chunks = {mark: np.int32(n).tobytes() for mark, n in self.special.items()}
+        if len(self.codes) > self.max_words:
             self.codes = {}
+        if len(self.chunks) > self.max_words // 2:  # their words stay encoded
+            self.chunks = {mark: np.int32(n).tobytes() for mark, n in self.special.items()}
         self._add_chunks({c for row in rows for c in row if c not in self.chunks})
         return [b"".join([self.chunks[c] for c in row]) for row in rows]
 
