@@ -176,7 +176,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by=()) -> DataFrame:
     agg = cum.groupBy(*by).agg(
         F.sum(F.col("_pos").cast("double") * (below + F.col("_neg") / 2.0)).alias("_u"),
         F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    out = agg.select(*by, safe_ratio(F.col("_u"), F.col("_P") * F.col("_N")).alias("roc_auc"))
+    out = agg.select(*by, safe_ratio(F.col("_u"), F.col("_P").cast("double") * F.col("_N")).alias("roc_auc"))
     return _finish(out, dropped)
 
 
@@ -214,7 +214,7 @@ def average_precision(df: DataFrame, label: str, score: str, by=()) -> DataFrame
     cum = running_totals(counts, "_s", {"pos": "_pos", "rows": "_n"}, by=[*by, "class"],
                          descending=True)
     agg = cum.groupBy(*by, "class").agg(
-        F.sum(F.col("_pos") * F.col("cum_pos") / F.col("cum_rows")).alias("_num"),
+        F.sum(F.col("_pos").cast("double") * F.col("cum_pos") / F.col("cum_rows")).alias("_num"),
         F.sum("_pos").alias("_P"))
     return agg.select(*by, "class", safe_ratio(F.col("_num"), F.col("_P")).alias("average_precision"))
 

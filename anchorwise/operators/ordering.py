@@ -16,6 +16,7 @@ bins, average ranks and ordinal ranks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,10 +113,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     cum = cum.join(totals, by, "inner")
     specs = []
     for i, q in enumerate(probs):
-        pos = F.lit(float(q)) * (F.col("_total") - 1)
+        # Whole numbers only: 0.7 * 170 as doubles would fall just short of rank 119.
+        share = Fraction(q).limit_denominator(10_000)
+        steps = F.lit(share.numerator) * (F.col("_total").cast("long") - 1)
+        rest = steps % share.denominator
+        lo = ((steps - rest) / share.denominator).cast("long")
         specs.append(F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"),
-                              pos.alias("pos"), F.floor(pos).alias("lo"),
-                              F.ceil(pos).alias("hi")))
+                              (rest / share.denominator).alias("frac"), lo.alias("lo"),
+                              (lo + (rest > 0).cast("long")).alias("hi")))
     start = F.col("cum__n") - F.col("_n")
     hit = F.filter(F.array(*specs), lambda s: ((s["lo"] >= start) & (s["lo"] < F.col("cum__n")))
                    | ((s["hi"] >= start) & (s["hi"] < F.col("cum__n"))))
@@ -124,10 +129,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     def in_rank(r):
         return (r >= F.col("_start")) & (r < F.col("cum__n"))
 
-    agg = rows.groupBy(*by, "s.qi", "s.q", "s.pos", "s.lo").agg(
+    agg = rows.groupBy(*by, "s.qi", "s.q", "s.frac", "s.lo").agg(
         F.max(F.when(in_rank(F.col("s.lo")), F.col("_v"))).alias("_vlo"),
         F.max(F.when(in_rank(F.col("s.hi")), F.col("_v"))).alias("_vhi"))
-    frac = F.col("pos") - F.col("lo")
+    frac = F.col("frac")
     value_at = F.when(frac == 0.5, (F.col("_vlo") + F.col("_vhi")) / 2).otherwise(
         F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
     out = agg.select(*by, F.col("qi").cast("int").alias("q_index"), "q",
