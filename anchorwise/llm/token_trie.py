@@ -14,17 +14,18 @@ import json
 import re
 import unicodedata
 from functools import lru_cache
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 WHITE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-CONTROLS = re.compile("[\x1c-\x1f]")
 
 
 def _byte_letters() -> list[str]:
@@ -34,6 +35,11 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+def _lists(ends, values: pa.Array) -> pa.ListArray:
+    """Consecutive stretches of the values, each up to its end."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), values)
+
+
 class WordTrie:
     """Encodes words for a vocabulary with an end-of-word mark.
 
@@ -53,11 +59,11 @@ class WordTrie:
         self.longest = max(map(len, self.inner | self.final))
         self.letters = _byte_letters()
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(pattern).findall
-        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.words = regex.compile(pattern + r"|\n").findall
+        self.marks = re.compile("(" + ("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)") + ")")
+        self.odd = "|".join([r"[\x1c-\x1f]", *map(re.escape, self.special)])
         self.edges: dict[str, tuple] = {}
-        self.codes: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.codes: dict[str, bytes] = {"\n": b""}
 
     def _edges(self, token: str) -> tuple | None:
         """How merging builds the token: the pieces at its right and at its left end.
@@ -109,10 +115,17 @@ class WordTrie:
                 n += 1
 
     def _last_token(self, letters: str, stop: int, lasts: list, table: dict) -> str:
-        """The last token of the first ``stop`` letters; lasts[n] is that of the first n."""
-        for start in range(max(0, stop - self.longest), stop):
+        """The last token of the first ``stop`` letters; lasts[n] is that of the first n.
+
+        Only one token fits, so the likeliest is tried first: the last one, longer by a letter.
+        """
+        likely = stop - 1 - len(lasts[stop - 1] or "")
+        token = table.get(letters[likely:stop])
+        if token and self._can_follow(lasts[likely], token):
+            return token
+        for start in range(stop - 1, max(-1, stop - 1 - self.longest), -1):
             token = table.get(letters[start:stop])
-            if token and self._can_follow(lasts[start], token):
+            if token and start != likely and self._can_follow(lasts[start], token):
                 return token
         raise ValueError(f"the vocabulary has no token for {letters[:stop]!r}")
 
@@ -132,38 +145,42 @@ class WordTrie:
             self.codes[word] = np.array(ids[::-1], np.int32).tobytes()
             before = letters
 
-    def _add_chunks(self, chunks: set[str]) -> None:
-        """Stretches without white space: normal form C, lower case letter by letter, cut into words."""
-        cut = {c: self.words(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks}
-        self.add({w for words in cut.values() for w in words if w not in self.codes})
-        self.chunks.update((c, b"".join([self.codes[w] for w in words])) for c, words in cut.items())
-
-    def encode(self, texts: list[str | None], chars: int = 4_000_000) -> list[bytes]:
-        """Each text's token ids as packed 32-bit numbers.
+    def _chunk_ids(self, chunks: str) -> pa.ListArray:
+        """The ids of stretches without white space, each with a line feed at its end.
 
-        Takes about ``chars`` characters at once, so that few words are held apart.
+        All are normalised (form C, lower case letter by letter) and cut into words at once;
+        a line feed, which is no part of any word, ends each and has no ids.
         """
-        out, start, held = [], 0, 0
-        for stop, text in enumerate(texts, 1):
-            held += len(text or "")
-            if held >= chars or stop == len(texts):
-                out += self._encode(texts[start:stop])
-                start, held = stop, 0
-        return out
-
-    def _encode(self, texts: list[str | None]) -> list[bytes]:
-        rows = []
-        for text in texts:
-            parts = self.marks.split(text or "") if self.special else [text or ""]
-            # str.split also cuts at the four separator controls, which are not white space here
-            rows.append([p for n, part in enumerate(parts) for p in ([part] if n % 2 else WHITE.split(part) if CONTROLS.search(part) else part.split())])
-            self.chunks.update((mark, np.int32(self.special[mark]).tobytes()) for mark in parts[1::2])
+        words = self.words(unicodedata.normalize("NFC", chunks).replace("Σ", "σ").lower())
         if len(self.codes) > self.max_words:
-            self.codes = {}
-        if len(self.chunks) > self.max_words // 2:  # their words stay encoded
-            self.chunks = {mark: np.int32(n).tobytes() for mark, n in self.special.items()}
-        self._add_chunks({c for row in rows for c in row if c not in self.chunks})
-        return [b"".join([self.chunks[c] for c in row]) for row in rows]
+            self.codes = {"\n": b""}
+        if new := set(words).difference(self.codes):
+            self.add(new)
+        codes = [self.codes[w] for w in words]
+        size = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        return _lists(np.cumsum(size)[size == 0], pa.array(np.frombuffer(b"".join(codes), np.int32)))
+
+    def encode(self, texts: pa.Array, chars: int = 4_000_000) -> pa.ListArray:
+        """Each text's token ids; takes about ``chars`` bytes at once, so that few words are held apart."""
+        texts = pc.fill_null(texts, "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+        cuts = {*(np.flatnonzero(np.diff(ends // chars)) + 1).tolist()}
+        # Texts with marks, or with controls that only look like white space, are taken one by one.
+        odd = {*np.flatnonzero(pc.match_substring_regex(texts, self.odd).to_numpy(zero_copy_only=False)).tolist()}
+        cuts = sorted({0, len(texts)} | cuts | odd | {n + 1 for n in odd})
+        parts = [self._odd_ids(texts[a].as_py()) if a in odd else self._ids(texts.slice(a, b - a)) for a, b in pairwise(cuts)]
+        return pa.concat_arrays([_lists([], pa.array([], pa.int32())), *parts])
+
+    def _ids(self, texts: pa.Array) -> pa.ListArray:
+        split = pc.utf8_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        ids = self._chunk_ids(pc.binary_join(_lists([len(coded.dictionary)], coded.dictionary), "\n")[0].as_py() + "\n").take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+    def _odd_ids(self, text: str) -> pa.ListArray:
+        ids = [pa.array([self.special[part]], pa.int32()) if n % 2 else self._chunk_ids("\n".join([*WHITE.split(part), ""])).flatten()
+               for n, part in enumerate(self.marks.split(text))]
+        return _lists([sum(map(len, ids))], pa.concat_arrays(ids))
 
 
 @lru_cache(maxsize=1)
@@ -173,9 +190,11 @@ def _trie(spec: str) -> WordTrie:
 
 
 @lru_cache(maxsize=1)
-def _names(spec: str) -> dict[int, str]:
+def _names(spec: str) -> pa.Array:
+    """The token of each id, null for numbers that are not in use."""
     spec = json.loads(spec)
-    return {n: token for token, n in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    names = {n: token for token, n in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([names.get(n) for n in range(max(names) + 1)], pa.string())
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> str:
@@ -191,9 +210,7 @@ def encode_text(text: Column | str, spec: str) -> Column:
     their own id.
     """
     def ids(texts: pa.Array) -> pa.Array:
-        codes = _trie(spec).encode(texts.to_pylist())
-        offsets = np.cumsum([0, *(len(c) // 4 for c in codes)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(codes), np.int32)))
+        return _trie(spec).encode(texts)
 
     return F.arrow_udf(ids, "array<int>")(text)
 
@@ -204,7 +221,7 @@ def decode_ids(ids: Column | str, spec: str) -> Column:
     The vocabulary file names no decoder, and this is how such tokens are written out.
     """
     def texts(rows: pa.Array) -> pa.Array:
-        name = _names(spec)
-        return pa.array([" ".join([name[i] for i in row.values.to_pylist()]) if row.is_valid else "" for row in rows], pa.string())
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+        return pc.binary_join(_lists(np.cumsum(sizes), _names(spec).take(rows.flatten())), " ")
 
     return F.arrow_udf(texts, "string")(ids)
