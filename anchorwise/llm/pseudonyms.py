@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 from datetime import date
 from math import isqrt
 
@@ -22,12 +23,14 @@ KINDS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "date": r"(?<![\w.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?![\w-])",
+    # Last, and never on into a value of another format, whatever its check digit says.
+    "card": r"(?<![\w.-])\d(?:(?:-| (?!(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])|\d{3}-\d\d-\d{4}(?![\w-])|\d{3}-\d{3}[ -]\d{4}(?![\w-])))?\d){12,18}(?![\w-])",
 }
 ANY = re.compile("|".join(f"(?P<{kind}>{rule})" for kind, rule in KINDS.items()), re.ASCII)
 MAYBE = re.compile("[0-9@]")
+NUMBER = re.compile("[0-9]+")
 
 
 def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -92,26 +95,48 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     return _refill(value, key, back, fixed=len(re.match(r"(?:\+(\d+))?", value)[1] or "") if kind == "phone" else 0)
 
 
+def _values(text: str, key: bytes, back: bool) -> Iterator[tuple[str, int, int, str]]:
+    """Kind, start, end and pseudonym of each valid value, from left to right.
+
+    A card number that fails its check can hold a valid one: it is tried again without its
+    last numbers, then the search goes on from its second number.
+    """
+    at = 0
+    while m := ANY.search(text, at):
+        kind, value = m.lastgroup, m[0]
+        new = pseudonym(kind, value, key, back)
+        while new is None and kind == "card" and " " in value:
+            value = value.rpartition(" ")[0]
+            if sum(map(str.isdigit, value)) < 13:
+                break
+            new = pseudonym(kind, value, key, back)
+        if new is not None:
+            at = m.start() + len(value)
+            yield kind, m.start(), at, new
+        else:
+            at = NUMBER.match(text, m.start()).end()
+
+
 def pseudonymize(text: Column | str, key: bytes, *, back: bool = False) -> Column:
     """A struct of the whole text with pseudonyms, and ``found``: kind, start and end of each in it.
 
     Covers e-mail names, ISO dates from 1900 to 2099, IPv4 addresses, card numbers with a
     right check digit, social security and phone numbers.  Values that fail their check stay.
-    With ``back`` pseudonyms become the values again.  A null text stays null with none found.
+    With ``back`` pseudonyms become the values again, except that a card number among other
+    numbers can by chance form a valid longer one with them.  A null text stays null with none found.
     """
     def replace(text: str) -> dict:
         out, at, length, found = [], 0, 0, []
-        for m in ANY.finditer(text) if MAYBE.search(text) else ():
-            if (new := pseudonym(m.lastgroup, m[0], key, back)) is not None:
-                out += [text[at:m.start()], new]
-                length += m.start() - at + len(new)
-                found.append({"kind": m.lastgroup, "start": length - len(new), "end": length})
-                at = m.end()
+        for kind, start, end, new in _values(text, key, back) if MAYBE.search(text) else ():
+            out += [text[at:start], new]
+            length += start - at + len(new)
+            found.append({"kind": kind, "start": length - len(new), "end": length})
+            at = end
         return {"text": "".join([*out, text[at:]]) if found else text, "found": found}
 
-    kind = pa.struct([("text", pa.string()), ("found", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
+    result = pa.struct([("text", pa.string()), ("found", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([{"text": None, "found": []} if t is None else replace(t) for t in texts.to_pylist()], kind)
+        return pa.array([{"text": None, "found": []} if t is None else replace(t) for t in texts.to_pylist()], result)
 
     return F.arrow_udf(scan, "struct<text: string, found: array<struct<kind: string, start: int, end: int>>>")(text)
