@@ -123,14 +123,14 @@ def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
-    """The documents that hold personal data, with pseudonyms in its place.
+    """All documents, with pseudonyms in place of personal data.
 
-    All other documents stay as they are and are not listed.  ``key`` defaults to the
-    environment's PSEUDONYM_KEY, else to one that anybody can undo.
+    Documents without any keep their text.  ``key`` defaults to the environment's
+    PSEUDONYM_KEY, else to one that anybody can undo.
     """
     key = key or os.environ.get("PSEUDONYM_KEY", "public").encode()
     done = _table(spark, root, "documents").select("doc_id", pseudonymize("text", key).alias("new"))
-    return done.where(F.size("new.found") > 0).select("doc_id", F.size("new.found").alias("n_values"), "new.found", "new.text")
+    return done.select("doc_id", F.size("new.found").alias("n_values"), "new.found", "new.text")
 
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
