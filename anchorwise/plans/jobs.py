@@ -133,8 +133,8 @@ def leakage_audit(spark: SparkSession, root: str) -> DataFrame:
 def select_feature_groups(spark: SparkSession, root: str,
                           groups=("temporal", "sleep_history")) -> DataFrame:
     tables = load_tables(spark, root)
-    matrix, catalog = cat.build_feature_matrix(tables, _episodes(spark, root))
-    return cat.select_feature_groups(catalog, groups, matrix.columns)
+    matrix, catalog = cat.build_feature_matrix(tables, _episodes(spark, root), keep_source=True)
+    return cat.select_feature_groups(cat.leakage_audit(matrix, catalog), groups, matrix.columns)
 
 
 def missingness_profile(spark: SparkSession, root: str) -> DataFrame:
