@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from anchorwise.llm.benchmark_overlap import mark_overlap
 from anchorwise.llm.exact_copies import exact_classes
 from anchorwise.llm.pseudonyms import pseudonymize
+from anchorwise.llm.quality_model import learn_quality, quality
 from anchorwise.llm.repeated_passages import repeated_passages
 from anchorwise.llm.secret_scan import find_secrets, train_ratio
 from anchorwise.llm.shingle_join import shingle_components
@@ -86,6 +87,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to be labelled as good text; 0.3 is enough to keep it."""
+    docs = _table(spark, root, "documents")
+    model = learn_quality(docs, _table(spark, root, "labels").where(~held_out()))
+    scored = docs.select("doc_id", quality("text", model).alias("score"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def secret_samples(docs: DataFrame, *, texts: int = 2000, strings: int = 3000) -> DataFrame:
     """Labelled strings for the character models: value, secret.
 
