@@ -1,29 +1,33 @@
-"""Grouped cross-validated experiments.
-
-One out-of-fold loop serves every study: for each outer fold the training
-entities are split again (grouped holdout), the fit part is resampled, a
-model is fitted and its decision threshold chosen on the untouched
-validation entities, then the model is refitted on the whole resampled
-training side and scores the held-out fold.  Experiments (feature set x
-model x imbalance strategy) are plain specifications passed to that loop,
-their folds run as concurrent Spark jobs from a small thread pool, and all
-predictions are scored together by one grouped summary.
+"""Grouped out-of-fold studies: many experiments over one table of rows.
+
+An experiment is a feature list, a model family and a way to treat the rare class.  For each
+fold a model is fitted without the fold's entities and without some that are kept for
+validation; the latter choose the decision threshold.  The model is then fitted on the whole
+training side and scores the fold.  All logistic fits of a study share their passes over the
+data; the other families learn in tasks of their own (see :mod:`anchorwise.operators.stacked`).
+
+Every experiment's scores are written as soon as they are there.  A study that is run again
+with the same output folder reads them back and goes on with what is missing.  Each run writes
+to a folder of its own below that one, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import re
+import traceback
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorwise.operators import metrics as mt
-from anchorwise.operators import models as md
-from anchorwise.operators import preprocess as pp
 from anchorwise.operators import splits as sp
+from anchorwise.operators import stacked as st
 from anchorwise.sources.tables import write_table
 
 LABEL = "target_sleep_success_15"
@@ -31,30 +35,40 @@ ENTITY = "participant_id"
 KEY = "episode_id"
 EXPERIMENT_KEYS = ["feature_set", "model_name", "strategy"]
 
+# Model families and their settings.
+MODELS = {
+    "logistic_regression": ("logistic", {}),
+    "random_forest": ("forest", {"trees": 300, "depth": 5, "leaf": 5, "features": "sqrt"}),
+    "randomized_trees": ("forest", {"trees": 500, "depth": 8, "leaf": 5, "features": "sqrt", "bootstrap": False, "random_cuts": True}),
+    "boosting_shallow": ("boosted", {"rounds": 250, "depth": 2, "rate": 0.05, "rows": 0.8}),
+    "boosting_histogram": ("boosted", {"rounds": 350, "depth": 4, "rate": 0.05, "leaf": 20}),
+    "boosting_sampled": ("boosted", {"rounds": 350, "depth": 3, "rate": 0.05, "rows": 0.8, "features": 0.8}),
+    "boosting_deep": ("boosted", {"rounds": 350, "depth": 5, "rate": 0.05, "rows": 0.8, "features": 0.8, "leaf": 20}),
+    "boosting_long": ("boosted", {"rounds": 700, "depth": 4, "rate": 0.04, "l2": 3.0}),
+    "additive_model": ("boosted", {"rounds": 200, "depth": 1, "rate": 0.03, "each_column": True}),
+    "perceptron": ("perceptron", {"hidden": 32, "passes": 500}),
+    "kernel_svm": ("kernel_machine", {"cost": 1.0}),
+}
+
 
 @dataclass(frozen=True)
 class Experiment:
-    """One cell of a study: a named feature list, a model family and a class strategy.
+    """One cell of a study.
 
-    ``strategy`` is ``"oversample"`` (minority grown to ``ratio`` of the
-    majority), ``"none"`` or ``"balanced"`` (balanced class weights).
+    ``strategy`` is ``"oversample"`` (the rare class counts ``ratio`` times the other),
+    ``"none"`` or ``"balanced"`` (both classes weigh the same).  ``settings`` replace those of
+    the model in :data:`MODELS`, for all folds or, as (fold, settings) pairs in ``by_fold``, for one.
     """
     feature_set: str
     features: tuple[str, ...]
     model_name: str = "logistic_regression"
     strategy: str = "oversample"
     ratio: float = 0.667
-    overrides: tuple = ()
+    by_fold: tuple[tuple[int, tuple], ...] = ()
 
-
-@dataclass
-class FoldResult:
-    fold: int
-    threshold: float
-    predictions: DataFrame
-    curve: DataFrame
-    status: str = "ok"
-    reason: str = ""
+    @property
+    def cell(self) -> str:
+        return re.sub(r"\W+", "_", "-".join((self.feature_set, self.model_name, self.strategy)))
 
 
 @dataclass
@@ -64,128 +78,96 @@ class StudyResult:
     curves: DataFrame
     balance: DataFrame
     status: DataFrame
-    summary: DataFrame = None
-    extra: dict = field(default_factory=dict)
-
-
-def _weights(train: DataFrame, exp: Experiment, seed: int) -> DataFrame:
-    """Training rows with a ``_w`` column: copies, class weights or 1."""
-    if exp.strategy == "oversample":
-        plan = sp.oversample_plan(train, ratio=exp.ratio, seed=seed, label=LABEL, key=KEY)
-        return train.join(plan.select(KEY, F.col("copies").cast("double").alias("_w")), KEY)
-    if exp.strategy == "balanced":
-        w = pp.class_weights(train, LABEL).select(F.col("label").alias(LABEL),
-                                                 F.col("weight").alias("_w"))
-        return train.join(F.broadcast(w), LABEL)
-    return train.withColumn("_w", F.lit(1.0))
-
-
-def run_fold(matrix: DataFrame, exp: Experiment, fold: int, seed: int = 42,
-             fold_col: str = "fold") -> FoldResult:
-    """The out-of-fold steps for one outer fold (see module docstring)."""
-    feats = list(exp.features)
-    overrides = dict(exp.overrides)
-    train = matrix.where(F.col(fold_col) != fold)
-    test = matrix.where(F.col(fold_col) == fold)
-    sides = sp.group_holdout(train, seed=seed + fold, entity=ENTITY, label=LABEL)
-    fit_part = train.join(sides.where(F.col("side") == "fit").select(ENTITY), ENTITY, "left_semi")
-    val_part = train.join(sides.where(F.col("side") == "validation").select(ENTITY), ENTITY,
-                          "left_semi")
-    inner = md.fit_family(_weights(fit_part, exp, seed), feats, LABEL,
-                          exp.model_name, weight="_w", seed=seed + 100 + fold, overrides=overrides)
-    val_scored = inner.score(val_part)
-    curve = mt.threshold_curve(val_scored, LABEL, "p_success", keep_key=True).persist()
-    best = mt.choose_threshold(curve).first()
-    threshold = float(best["threshold"]) if best is not None else 0.5
-    outer = md.fit_family(_weights(train, exp, seed), feats, LABEL,
-                          exp.model_name, weight="_w", seed=seed + 200 + fold, overrides=overrides)
-    p = F.col("p_success")
-    preds = outer.score(test).select(
-        KEY, ENTITY, LABEL, F.lit(fold).cast("int").alias("fold"), "p_success",
-        (1 - p).alias("p_slow"), (p >= 0.5).cast("int").alias("predicted_success_default"),
-        (p >= threshold).cast("int").alias("predicted_success_tuned"),
-        F.lit(threshold).alias("threshold"))
-    return FoldResult(fold, threshold, preds,
-                      curve.drop("_ba_key").withColumn("fold", F.lit(fold).cast("int")))
-
-
-def _tag(df: DataFrame, exp: Experiment) -> DataFrame:
-    return df.select(F.lit(exp.feature_set).alias("feature_set"),
-                     F.lit(exp.model_name).alias("model_name"),
-                     F.lit(exp.strategy).alias("strategy"), *df.columns)
-
-
-def run_study(matrix: DataFrame, experiments: Sequence[Experiment], out_dir: str,
-              fold_col: str = "fold", seed: int = 42, workers: int = 8,
-              tolerate_failures: bool = False) -> StudyResult:
-    """Run every experiment's folds, write the outputs and summarize them.
-
-    ``matrix`` holds one row per episode with the label, entity, fold and
-    every feature any experiment uses; it is written once, read back,
-    persisted and shared.  The
-    outputs (predictions, thresholds, curves, fold balance, status) are
-    written under ``out_dir`` partitioned by experiment keys and read back,
-    which cuts the lineage of the many fits.  With ``tolerate_failures`` a
-    failing model is recorded with its reason and the study goes on.
+    summary: DataFrame
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that a finished job has written, else nothing."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _fits(exp: Experiment, parts: list[st.Part], features: list[str], seed: int) -> list[st.Fit]:
+    family, params = MODELS[exp.model_name]
+    ratio = exp.ratio if exp.strategy == "oversample" else None
+    own = {fold: dict(settings) for fold, settings in exp.by_fold}
+    return [st.Fit(p, [features.index(f) for f in exp.features], family, {**params, **own.get(part.fold, {})}, exp.strategy == "balanced", seed + part.fold)
+            for p, part in enumerate(parts) if part.ratio == ratio]
+
+
+def run_study(matrix: DataFrame, experiments: Sequence[Experiment], out_dir: str, *, fold_col: str = "fold", seed: int = 42,
+              workers: int = 4, tolerate_failures: bool = False) -> StudyResult:
+    """Run all experiments on the folds of ``matrix``, write what they give and summarize it.
+
+    ``matrix`` has one row an episode: key, entity, label, fold and all features.  Predictions,
+    thresholds, threshold curves, fold balance, status and summary are written under
+    ``out_dir``, a fresh folder or that of a study to go on with.  An experiment whose fit fails has that in its status, with the whole reason;
+    without ``tolerate_failures`` it ends the study, and what is done stays for the next run.
     """
-    spark = matrix.sparkSession
-    # Every fold, holdout and resampling step reads the matrix several times;
-    # a written copy keeps those plans to a Parquet scan instead of repeating
-    # the whole feature lineage in each of them.
-    write_table(matrix, f"{out_dir}/matrix")
-    matrix = spark.read.parquet(f"{out_dir}/matrix").persist()
-    # Folds are at most a handful of numbers.
-    folds = sorted(r[0] for r in matrix.select(fold_col).distinct().collect())
-    jobs = [(e, f) for e in experiments for f in folds]
-
-    def one(job):
-        exp, f = job
+    spark, study, out_dir = matrix.sparkSession, out_dir, f"{out_dir}/run-{uuid.uuid4().hex[:12]}"
+    features = list(dict.fromkeys(f for e in experiments for f in e.features))
+    write_table(matrix.select(KEY, ENTITY, LABEL, fold_col, *features), f"{out_dir}/matrix")
+    matrix = spark.read.parquet(f"{out_dir}/matrix")
+    folds = sorted(r[0] for r in matrix.select(fold_col).distinct().collect())  # a handful of numbers
+    write_table(st.study_rows(matrix, features, folds=folds, seed=seed, fold=fold_col), f"{out_dir}/rows")
+    ratios = dict.fromkeys(e.ratio if e.strategy == "oversample" else None for e in experiments)
+    design = st.prepare(spark.read.parquet(f"{out_dir}/rows").persist(), features, [st.Part(f, inner, r) for r in ratios for f in folds for inner in (True, False)])
+
+    done = {e: there.first()["path"] for e in experiments if (there := read_if_there(spark, f"{study}/done/{e.cell}"))}
+    fits = {e: _fits(e, design.parts, features, seed) for e in experiments if e not in done}
+    linear = [fit for own in fits.values() for fit in own if fit.family == "logistic"]
+    if linear:
+        st.fit_logistics(design, linear)
+
+    def finish(exp: Experiment) -> str | None:
+        """Fit and score one experiment; its failure, if any."""
+        own = fits[exp]
         try:
-            res = run_fold(matrix, exp, f, seed=seed, fold_col=fold_col)
-            # Materialize here so concurrent folds overlap their Spark jobs.
-            res.predictions = res.predictions.persist()
-            res.predictions.count()
-            return exp, res
-        except Exception as exc:
-            if not tolerate_failures:
-                raise
-            return exp, FoldResult(f, float("nan"), None, None, "failed",
-                                   f"{type(exc).__name__}: {str(exc)[:300]}")
-
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        results = list(pool.map(one, jobs))
-
-    status_rows, preds, curves, thresholds = [], [], [], []
-    failed = {(e.feature_set, e.model_name, e.strategy) for e, r in results if r.status != "ok"}
-    for exp, res in results:
-        key = (exp.feature_set, exp.model_name, exp.strategy)
-        status_rows.append((*key, int(res.fold), res.status, res.reason))
-        if key in failed:
-            continue
-        preds.append(_tag(res.predictions, exp))
-        curves.append(_tag(res.curve, exp))
-        thresholds.append((*key, int(res.fold), float(res.threshold)))
-    status = spark.createDataFrame(status_rows, "feature_set string, model_name string, "
-                                                "strategy string, fold int, status string, reason string")
-    write_table(status, f"{out_dir}/status")
-    if not preds:
-        raise RuntimeError("every experiment failed; see the status table")
-    thr = spark.createDataFrame(thresholds, "feature_set string, model_name string, strategy string, "
-                                            "fold int, threshold double")
-    write_table(reduce(DataFrame.unionByName, preds), f"{out_dir}/predictions", EXPERIMENT_KEYS)
-    write_table(reduce(DataFrame.unionByName, curves), f"{out_dir}/curves", EXPERIMENT_KEYS)
-    write_table(thr, f"{out_dir}/thresholds")
-    balance = sp.fold_balance(matrix, fold=fold_col, k=max(folds), entity=ENTITY, label=LABEL)
-    write_table(balance, f"{out_dir}/fold_balance")
+            if own[0].family != "logistic":
+                st.fit_blocks(design, own)
+            if reasons := [fit.reason for fit in own if not fit.models]:
+                return reasons[0]
+            inner = F.element_at(F.array(*[F.lit(design.parts[fit.part].inner) for fit in own]), F.col("fit") + 1)
+            scores = st.score(design, own).select(
+                *[F.lit(getattr(exp, k)).alias(k) for k in EXPERIMENT_KEYS], inner.alias("inner"), F.col("fold"),
+                F.col("key").alias(KEY), F.col("entity").alias(ENTITY), F.col("label").alias(LABEL), F.col("p").alias("p_success"))
+            done[exp] = f"{out_dir}/scores/{exp.cell}"
+            write_table(scores, done[exp])
+            spark.createDataFrame([(done[exp],)], "path string").coalesce(1).write.mode("append").parquet(f"{study}/done/{exp.cell}")
+        except Exception:
+            return traceback.format_exc()
+        return None
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        failures = dict(zip(fits, pool.map(finish, fits), strict=True))
+    design.rows.unpersist()
+    notes = {e: next((fit.reason for fit in own if fit.reason), None) for e, own in fits.items()}
+    status = [(*[getattr(e, k) for k in EXPERIMENT_KEYS], "failed" if failures.get(e) else "ok", failures.get(e) or notes.get(e)) for e in experiments]
+    write_table(spark.createDataFrame(status, ", ".join(f"{k} string" for k in EXPERIMENT_KEYS) + ", status string, reason string"), f"{out_dir}/status")
+    failed = [e for e in experiments if failures.get(e)]
+    if failed and (not tolerate_failures or len(failed) == len(experiments)):
+        raise RuntimeError(f"{failed[0].cell} failed: {failures[failed[0]]}")
+
+    scores = reduce(DataFrame.unionByName, [spark.read.parquet(done[e]) for e in experiments if e not in failed])
+    by = [*EXPERIMENT_KEYS, "fold"]
+    write_table(mt.threshold_curve(scores.where("inner"), LABEL, "p_success", by, keep_key=True), f"{out_dir}/curves")
+    curves = spark.read.parquet(f"{out_dir}/curves")
+    write_table(mt.choose_threshold(curves, by), f"{out_dir}/thresholds")
+    thresholds = spark.read.parquet(f"{out_dir}/thresholds")
+    p = F.col("p_success")
+    tuned = scores.where("not inner").join(F.broadcast(thresholds.select(*by, "threshold")), by, "left")  # one row a fold
+    write_table(tuned.select(*by, KEY, ENTITY, LABEL, "p_success", (1 - p).alias("p_slow"), (p >= 0.5).cast("int").alias("predicted_success_default"),
+                             (p >= F.col("threshold")).cast("int").alias("predicted_success_tuned"), "threshold"), f"{out_dir}/predictions")
     predictions = spark.read.parquet(f"{out_dir}/predictions")
-    thresholds_df = spark.read.parquet(f"{out_dir}/thresholds")
-    summary = mt.prediction_summary(predictions, thresholds_df, by=EXPERIMENT_KEYS, score="p_success")
-    write_table(summary, f"{out_dir}/summary")
-    for _, res in results:
-        if res.predictions is not None:
-            res.predictions.unpersist()
-    matrix.unpersist()
-    return StudyResult(predictions, thresholds_df, spark.read.parquet(f"{out_dir}/curves"),
-                       spark.read.parquet(f"{out_dir}/fold_balance"),
-                       spark.read.parquet(f"{out_dir}/status"),
-                       spark.read.parquet(f"{out_dir}/summary"))
+    write_table(sp.fold_balance(matrix, fold=fold_col, k=max(folds), entity=ENTITY, label=LABEL), f"{out_dir}/fold_balance")
+    write_table(mt.prediction_summary(predictions, thresholds, by=EXPERIMENT_KEYS, score="p_success"), f"{out_dir}/summary")
+    return StudyResult(predictions, thresholds, curves.drop("_ba_key"), *(spark.read.parquet(f"{out_dir}/{t}") for t in ("fold_balance", "status", "summary")))
+
+
+def with_settings(exp: Experiment, settings: dict[int, dict]) -> Experiment:
+    """``exp`` with own settings for some folds."""
+    return replace(exp, by_fold=tuple((fold, tuple(sorted(own.items()))) for fold, own in sorted(settings.items())))

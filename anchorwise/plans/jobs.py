@@ -22,6 +22,7 @@ from anchorwise.operators import ordering as od
 from anchorwise.operators import preprocess as pp
 from anchorwise.operators import profile as pf
 from anchorwise.operators import splits as sp
+from anchorwise.operators import stacked as st
 from anchorwise.session import new_work_dir
 from anchorwise.sources import ingest
 from anchorwise.sources.tables import RAW_TABLES, load_tables, read_table
@@ -307,26 +308,25 @@ def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(fit.as_rows(), "feature string, coefficient double")
 
 
-def _fold_fit(core: DataFrame, holdout: int):
-    train = core.where(F.col("fold") != holdout)
-    model = md.fit_family(train, LOGIT_FEATURES, LABEL, "logistic_regression")
-    return model
+def _fold_fits(spark: SparkSession, root: str, folds) -> tuple[st.Design, list[st.Fit]]:
+    """A logistic model for each fold, fitted on the rows outside it; all share their passes."""
+    core = sp.hash_folds(_core(spark, root), k=5, seed=STUDY_SEED)
+    design = st.prepare(st.study_rows(core, LOGIT_FEATURES, seed=STUDY_SEED).checkpoint(), LOGIT_FEATURES, [st.Part(f) for f in folds])
+    fits = [st.Fit(p, list(range(len(LOGIT_FEATURES)))) for p in range(len(design.parts))]
+    st.fit_logistics(design, fits)
+    return design, fits
 
 
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
-    core = sp.hash_folds(_core(spark, root), k=5, seed=STUDY_SEED).persist()
-    model = _fold_fit(core, HOLDOUT_FOLD)
-    return model.score(core.where(F.col("fold") == HOLDOUT_FOLD)).select(fx.ANCHOR_ID, "p_success")
+    return st.score(*_fold_fits(spark, root, [HOLDOUT_FOLD])).select(F.col("key").alias(fx.ANCHOR_ID), F.col("p").alias("p_success"))
 
 
 def mean_fold_importance(spark: SparkSession, root: str) -> DataFrame:
-    core = sp.hash_folds(_core(spark, root), k=5, seed=STUDY_SEED).persist()
+    core = sp.hash_folds(_core(spark, root), k=5, seed=STUDY_SEED)
     # The folds present are at most five numbers.
-    folds = [r.fold for r in core.select("fold").distinct().collect()]
-    rows = []
-    for f in sorted(folds):
-        for feat, imp in _fold_fit(core, f).importances():
-            rows.append((feat, int(f), imp))
+    folds = sorted(r.fold for r in core.select("fold").distinct().collect())
+    _, fits = _fold_fits(spark, root, folds)
+    rows = [(feature, fold, float(v)) for fold, fit in zip(folds, fits, strict=True) for feature, v in zip(LOGIT_FEATURES, fit.importances(), strict=True)]
     imps = spark.createDataFrame(rows, "feature string, fold int, importance double")
     return imps.groupBy("feature").agg(F.avg("importance").alias("mean_importance"),
                                        F.count(F.lit(1)).cast("int").alias("models"))

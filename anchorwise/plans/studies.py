@@ -8,22 +8,24 @@ are written under a fresh folder in the session's checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from anchorwise.functions.expressions import stable_hash
 from anchorwise.operators import catalog as cat
 from anchorwise.operators.common import attach_row
 from anchorwise.operators import episodes as ep
 from anchorwise.operators import features as fx
 from anchorwise.operators import metrics as mt
-from anchorwise.operators import models as md
+from anchorwise.operators import stacked as st
 from anchorwise.operators import selection as sl
 from anchorwise.operators import splits as sp
-from anchorwise.plans.experiments import EXPERIMENT_KEYS, Experiment, run_study
+from anchorwise.plans.experiments import EXPERIMENT_KEYS, MODELS, Experiment, StudyResult, run_study, with_settings
 from anchorwise.session import new_work_dir
 from anchorwise.sources.tables import load_tables, write_json, write_table
 
@@ -47,8 +49,8 @@ INCREMENTAL_SETS = {
 STANDALONE_SETS = {**{f"{g}_only": [g] for g in ALL_GROUPS},
                    "temporal_previous_sleep_history": CORE_GROUPS,
                    "full_clean_multimodal": ALL_GROUPS}
-LADDER_MODELS = ["logistic_regression", "random_forest", "catboost"]
-BENCHMARK_MODELS = list(md.MODEL_FAMILIES)
+LADDER_MODELS = ["logistic_regression", "random_forest", "boosting_long"]
+BENCHMARK_MODELS = list(MODELS)
 
 
 class StudyData:
@@ -152,15 +154,10 @@ def _comparison(spark: SparkSession, root: str, models, label: str, enhanced: bo
             or any(f == h + "_missing" for h in hrv))
     exps = [Experiment(name, feats, m) for m in models for name, feats in sets.items()]
     res = run_study(data.matrix, exps, new_work_dir(spark, label), tolerate_failures=True)
-    status = res.status.groupBy(*EXPERIMENT_KEYS).agg(
-        F.max(F.when(F.col("status") != "ok", "failed")).alias("_bad"),
-        F.max("reason").alias("reason"))
-    status = status.select(*EXPERIMENT_KEYS, F.coalesce("_bad", F.lit("ok")).alias("status"),
-                           F.when(F.col("_bad").isNotNull(), F.col("reason")).alias("reason"))
     params = spark.createDataFrame(
-        [(m, json.dumps(md.MODEL_FAMILIES[m].params, sort_keys=True)) for m in models],
+        [(m, json.dumps(MODELS[m][1], sort_keys=True)) for m in models],
         "model_name string, parameters string")
-    table = (status.join(res.summary, EXPERIMENT_KEYS, "left").join(params, "model_name", "left"))
+    table = (res.status.join(res.summary, EXPERIMENT_KEYS, "left").join(params, "model_name", "left"))
     return table, data, res
 
 
@@ -202,77 +199,74 @@ def model_benchmark(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 FOREST_GRID = {
-    "numTrees": [300, 500, 800],
-    "maxDepth": [3, 5, 8, 12, 30],
-    "minInstancesPerNode": [3, 5, 10, 20],
-    "featureSubsetStrategy": ["sqrt", "log2", "0.5", "all"],
+    "trees": [300, 500, 800],
+    "depth": [3, 5, 8, 12, 30],
+    "leaf": [3, 5, 10, 20],
+    "split": [5, 10, 20],
+    "features": ["sqrt", "log2", 0.5, "all"],
     "impurity": ["gini", "entropy"],
 }
 
 
 def forest_candidates(n: int = 18, seed: int = SEED) -> list[dict]:
-    """``n`` settings drawn without replacement from the grid, by seeded hash rank."""
-    keys = list(FOREST_GRID)
-    grid = [dict(zip(keys, vals)) for vals in itertools.product(*FOREST_GRID.values())]
-    import hashlib
-
-    def rank(i):
-        return hashlib.md5(f"{seed}:{i}".encode()).hexdigest()
-    order = sorted(range(len(grid)), key=rank)
+    """``n`` settings drawn without replacement from the grid, by a seeded hash of their place."""
+    grid = [dict(zip(FOREST_GRID, values, strict=True)) for values in itertools.product(*FOREST_GRID.values())]
+    order = sorted(range(len(grid)), key=lambda i: hashlib.md5(f"{seed}:{i}".encode()).digest())
     return [grid[i] for i in order[:n]]
 
 
+def _inner_scores(rows: DataFrame, features: list[str], settings: list[dict], outer: int, inner_folds: int) -> DataFrame:
+    """Metrics of each candidate on inner folds of one outer fold's training side: candidate_id and their means."""
+    inner = sp.hash_folds(rows.where(F.col("fold") != outer), k=inner_folds, seed=100 + outer, entity="entity")
+    design = st.prepare(inner.checkpoint(), features, [st.Part(f) for f in range(1, inner_folds + 1)])
+    fits = [st.Fit(p, list(range(len(features))), "forest", {**own, "most_bins": 64}, seed=1000 + 100 * outer + c)
+            for c, own in enumerate(settings) for p in range(inner_folds)]
+    st.fit_blocks(design, fits)
+    scores = st.score(design, fits).withColumn("candidate_id", (F.floor(F.col("fit") / inner_folds) + 1).cast("int")).checkpoint()
+    by = ["candidate_id", "fold"]
+    best = mt.choose_threshold(mt.threshold_curve(scores, "label", "p", by, keep_key=True), by)
+    tuned = scores.join(F.broadcast(best), by).withColumn("decision", (F.col("p") >= F.col("threshold")).cast("int"))
+    parts = [mt.average_precision(scores, "label", "p", by).where(F.col("class") == "slow").select(*by, F.col("average_precision").alias("ap")),
+             mt.decision_metrics(tuned, "label", "decision", by).select(*by, "f1_slow"),
+             mt.probability_losses(scores, "label", "p", by).select(*by, "brier")]
+    return parts[0].join(parts[1], by, "full").join(parts[2], by, "full").groupBy("candidate_id").agg(
+        F.avg("ap").alias("mean_inner_ap_slow"), F.avg("f1_slow").alias("mean_inner_f1_slow"), F.avg("brier").alias("mean_inner_brier")).withColumn("outer_fold", F.lit(outer))
+
+
+def tune_forest(data: StudyData, candidates: int = 18, inner_folds: int = 2) -> tuple[DataFrame, StudyResult]:
+    """Every candidate's inner scores, and the out-of-fold results of each fold's winner beside the usual forest.
+
+    A fold's winner has the greatest mean slow AP, then slow F1, then the least Brier score.
+    """
+    features, settings = data.features_of(CORE_GROUPS), forest_candidates(candidates)
+    rows = st.study_rows(data.matrix, features).checkpoint()
+    folds = sorted(r[0] for r in rows.select("fold").distinct().collect())  # a handful of numbers
+    with ThreadPoolExecutor(len(folds)) as pool:
+        tried = reduce(DataFrame.unionByName, pool.map(lambda f: _inner_scores(rows, features, settings, f, inner_folds), folds))
+    best = Window.partitionBy("outer_fold").orderBy(
+        F.col("mean_inner_ap_slow").desc_nulls_last(), F.col("mean_inner_f1_slow").desc_nulls_last(), F.col("mean_inner_brier").asc_nulls_last(), "candidate_id")
+    named = data.spark.createDataFrame([(i + 1, json.dumps(s, sort_keys=True)) for i, s in enumerate(settings)], "candidate_id int, parameters string")
+    tried = tried.join(F.broadcast(named), "candidate_id").withColumn("rank", F.row_number().over(best).cast("int")).checkpoint()
+    winners = {r["outer_fold"]: json.loads(r["parameters"]) for r in tried.where("rank = 1").collect()}
+    usual = Experiment("core_behavioral", tuple(features), "random_forest")
+    tuned = with_settings(Experiment("core_behavioral_tuned", tuple(features), "random_forest"), winners)
+    return tried, run_study(data.matrix, [usual, tuned], new_work_dir(data.spark, "tuned-forest"))
+
+
 def nested_search(spark: SparkSession, root: str, candidates: int = 18, inner_folds: int = 2) -> DataFrame:
-    """Per outer fold, score each candidate forest on inner grouped folds and
-    pick the best by mean slow AP, then slow F1, then lowest Brier; the
-    winner then goes through the out-of-fold steps on that outer fold."""
-    data = StudyData(spark, root)
-    feats = tuple(data.features_of(CORE_GROUPS))
-    cands = forest_candidates(candidates)
-    matrix = data.matrix
-    folds = sorted(r[0] for r in matrix.select("fold").distinct().collect())
-    rows = []
-    from concurrent.futures import ThreadPoolExecutor
-    from anchorwise.plans.experiments import run_fold
-
-    def inner_score(args):
-        outer, ci, params = args
-        train = matrix.where(F.col("fold") != outer)
-        inner = sp.hash_folds(train, k=inner_folds, seed=100 + outer, out="_inner")
-        scores = []
-        for j in range(1, inner_folds + 1):
-            fit = md.fit_family(inner.where(F.col("_inner") != j), feats, LABEL, "random_forest",
-                                seed=1000 + 100 * outer + ci, overrides=params)
-            val = fit.score(inner.where(F.col("_inner") == j))
-            ap = mt.average_precision(val, LABEL, "p_success").where(F.col("class") == "slow")
-            curve = mt.threshold_curve(val, LABEL, "p_success", keep_key=True)
-            t = mt.choose_threshold(curve).first()
-            thr = float(t["threshold"]) if t else 0.5
-            dec = mt.decision_metrics(val.withColumn("_d", (F.col("p_success") >= thr).cast("int")),
-                                      LABEL, "_d")
-            loss = mt.probability_losses(val, LABEL, "p_success")
-            a = ap.first()
-            scores.append((a["average_precision"] if a else None, dec.first()["f1_slow"],
-                           loss.first()["brier"]))
-        def mean(i):
-            vals = [s[i] for s in scores if s[i] is not None]
-            return sum(vals) / len(vals) if vals else None
-        return (outer, ci, json.dumps(params, sort_keys=True), mean(0), mean(1), mean(2))
-
-    jobs = [(o, ci, p) for o in folds for ci, p in enumerate(cands, start=1)]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(inner_score, jobs))
-    scores = spark.createDataFrame(rows, "outer_fold int, candidate_id int, parameters string, "
-                                         "mean_inner_ap_slow double, mean_inner_f1_slow double, "
-                                         "mean_inner_brier double")
-    w = Window.partitionBy("outer_fold").orderBy(
-        F.col("mean_inner_ap_slow").desc_nulls_last(), F.col("mean_inner_f1_slow").desc_nulls_last(),
-        F.col("mean_inner_brier").asc_nulls_last(), F.col("candidate_id"))
-    w_ap = Window.partitionBy("outer_fold").orderBy(F.col("mean_inner_ap_slow").desc_nulls_last(),
-                                                   F.col("candidate_id"))
-    scores = scores.withColumn("rank", F.row_number().over(w_ap).cast("int")).withColumn(
-        "is_selected", F.row_number().over(w) == 1)
-    return scores
+    """Forest settings by outer fold: inner scores and rank, and how each fold's winner did on that fold.
+
+    ``outer_ap_slow``, ``outer_brier`` and ``outer_rows`` are of the winner's predictions, which
+    are written with all other outputs of the study.
+    """
+    tried, study = tune_forest(StudyData(spark, root), candidates, inner_folds)
+    own = study.predictions.where("feature_set = 'core_behavioral_tuned'")
+    ap = mt.average_precision(own, LABEL, "p_success", ["fold"]).where(F.col("class") == "slow").select(F.col("fold").alias("outer_fold"), F.col("average_precision").alias("outer_ap_slow"))
+    losses = mt.probability_losses(own, LABEL, "p_success", ["fold"]).select(F.col("fold").alias("outer_fold"), F.col("brier").alias("outer_brier"), F.col("rows").alias("outer_rows"))
+    outer = losses.join(ap, "outer_fold", "left").withColumn("rank", F.lit(1))
+    return tried.join(F.broadcast(outer), ["outer_fold", "rank"], "left").select(
+        "outer_fold", "candidate_id", "parameters", "mean_inner_ap_slow", "mean_inner_f1_slow", "mean_inner_brier", "rank",
+        (F.col("rank") == 1).alias("is_selected"), "outer_ap_slow", "outer_brier", "outer_rows")
 
 
 def model_diagnostics(spark: SparkSession, root: str) -> DataFrame:
