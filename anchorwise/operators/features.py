@@ -105,6 +105,26 @@ def history_features(episodes: DataFrame, entity: str = ENTITY,
     return episodes.withColumns(cols)
 
 
+def history_before(anchors: DataFrame, episodes: DataFrame, sizes=ROLLING_SIZES) -> DataFrame:
+    """The history columns of anchors that aren't episodes themselves, from the episodes before each.
+
+    What an episode leaves behind is worked out once; an anchor takes that of the entity's
+    last episode before it.  Anchors never count in anyone's history.
+    """
+    order = Window.partitionBy(ENTITY).orderBy(ANCHOR_TS, ANCHOR_ID)
+    left = [F.col("onset_latency_minutes").alias("prev_latency_minutes"), F.col("target_sleep_success_15").alias("prev_success"), epoch_micros(ANCHOR_TS).alias("us")]
+    for n in sizes:
+        last = order.rowsBetween(1 - n, 0)
+        left += [F.avg("onset_latency_minutes").over(last).alias(f"latency_mean_{n}"), F.stddev_samp("onset_latency_minutes").over(last).alias(f"latency_std_{n}")]
+    past = episodes.select(ENTITY, ANCHOR_TS, ANCHOR_ID, F.struct(*left).alias("left"), F.lit(False).alias("is_anchor"))
+    both = past.unionByName(anchors.select(ENTITY, ANCHOR_TS, ANCHOR_ID, F.lit(None).cast(past.schema["left"].dataType).alias("left"), F.lit(True).alias("is_anchor")))
+    earlier = Window.partitionBy(ENTITY).orderBy(epoch_micros(ANCHOR_TS)).rangeBetween(Window.unboundedPreceding, -1)
+    found = both.withColumn("left", F.last("left", ignorenulls=True).over(earlier)).where("is_anchor")
+    hours = (epoch_micros(ANCHOR_TS) - F.col("left.us")) / float(MICROS_PER_HOUR)
+    values = {"hours_since_prev_bedtime": hours} | {c: F.col(f"left.{c}") for c in [*LAG_COLUMNS, *ROLLING_COLUMNS] if c != "hours_since_prev_bedtime"}
+    return found.select(ANCHOR_ID, *[values[c].alias(c) for c in [*LAG_COLUMNS, *ROLLING_COLUMNS]])
+
+
 def lag_features(episodes: DataFrame) -> DataFrame:
     return history_features(episodes).select(ANCHOR_ID, *LAG_COLUMNS)
 

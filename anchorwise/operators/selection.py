@@ -96,11 +96,6 @@ def reshape_metrics(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -
         list(ids), list(metrics), "metric", "value")
 
 
-def pivot_metric(long: DataFrame, row: str, column: str, value: str, columns: Sequence[str]) -> DataFrame:
-    """Pivot a long table to one row per ``row`` and one column per known ``column`` value."""
-    return long.groupBy(row).pivot(column, list(columns)).agg(F.first(value))
-
-
 def compare_to_baseline(df: DataFrame, key: str, baseline: str, metrics: Sequence[str]) -> DataFrame:
     """Each other experiment beside the baseline, flagged if any metric is strictly better.
 
@@ -175,6 +170,20 @@ def champion_challenger(df: DataFrame, key: str, champion: str, f1: str = "f1_sl
                        "qualifiers", F.col("_winner").isNotNull().alias("replaced"))
 
 
+def tuning_gate(df: DataFrame, key: str, usual: str, tuned: str, ap: str = "ap_slow", f1: str = "f1_slow_tuned",
+                brier: str = "brier", brier_factor: float = 1.05) -> DataFrame:
+    """Whether tuned settings replace the usual ones: greater AP, no less F1, Brier at most ``brier_factor`` times.
+
+    One row with both values of each metric; a null metric keeps the usual settings.
+    """
+    metrics = [ap, f1, brier]
+    row = df.where(F.col(key).isin(usual, tuned)).agg(*[
+        F.max(F.when(F.col(key) == name, F.col(m))).alias(f"{side}_{m}") for side, name in (("usual", usual), ("tuned", tuned)) for m in metrics])
+    better = ((F.col(f"tuned_{ap}") > F.col(f"usual_{ap}")) & (F.col(f"tuned_{f1}") >= F.col(f"usual_{f1}"))
+              & (F.col(f"tuned_{brier}") <= brier_factor * F.col(f"usual_{brier}")))
+    return row.withColumn("replaces", F.coalesce(better, F.lit(False)))
+
+
 def summary_items(parts: Sequence[DataFrame]) -> DataFrame:
     """Stack ``(item, value)`` frames into one report, values as text."""
     return reduce(DataFrame.unionByName,

@@ -30,7 +30,7 @@ NUMBERS = ("key", "fold", "label", "held", "h")
 
 @dataclass
 class Part:
-    """Training rows: all but ``fold``, without its validation entities if ``inner``.
+    """Training rows: all but ``fold``, without its validation entities if ``inner``; or all folds before it if ``past``.
 
     The minority class counts ``ratio`` times the majority if that is more than it has:
     each row ``base`` times, and those up to ``last`` (hash, key) once more.
@@ -38,6 +38,7 @@ class Part:
     fold: int
     inner: bool = False
     ratio: float | None = None
+    past: bool = False
     minority: int = 1
     base: int = 1
     last: tuple[int, int] = (-1, 0)
@@ -47,8 +48,9 @@ class Part:
     scales: np.ndarray | None = None
 
     def copies(self, rows: dict[str, np.ndarray]) -> np.ndarray:
-        held = (rows["held"] >> self.fold) & 1
-        member = (rows["fold"] != self.fold) & ~(self.inner & (held == 1))
+        member = rows["fold"] < self.fold if self.past else rows["fold"] != self.fold
+        if self.inner:
+            member &= (rows["held"] >> self.fold) & 1 == 0
         more = (rows["h"] < self.last[0]) | (rows["h"] == self.last[0]) & (rows["key"] <= self.last[1])
         return member * np.where(rows["label"] == self.minority, self.base + more, 1)
 

@@ -25,19 +25,28 @@ from anchorwise.operators import splits as sp
 from anchorwise.operators import stacked as st
 from anchorwise.session import new_work_dir
 from anchorwise.sources import ingest
-from anchorwise.sources.tables import RAW_TABLES, load_tables, read_table
+from anchorwise.sources.tables import RAW_TABLES, load_tables, read_table, table_path, write_table
 
 
 def _episodes(spark: SparkSession, root: str) -> DataFrame:
     return ep.build_episode_table(read_table(spark, root, "sleep_episodes"))
 
 
-def build_episode_table(spark: SparkSession, root: str) -> DataFrame:
-    return _episodes(spark, root)
+def written(df: DataFrame, label: str, out_dir: str | None = None) -> DataFrame:
+    """``df`` written as a table, to a fresh folder unless one is named, and read back."""
+    path = table_path(out_dir or new_work_dir(df.sparkSession, label), label)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def threshold_prevalence(spark: SparkSession, root: str) -> DataFrame:
-    return ep.threshold_prevalence(ep.valid_episodes(read_table(spark, root, "sleep_episodes")))
+def build_episode_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the labelled episode table."""
+    return written(_episodes(spark, root), "episodes", out_dir)
+
+
+def threshold_prevalence(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the share of slow episodes at each cut-off."""
+    return written(ep.threshold_prevalence(ep.valid_episodes(read_table(spark, root, "sleep_episodes"))), "threshold_prevalence", out_dir)
 
 
 def class_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -52,8 +61,9 @@ def modality_availability(spark: SparkSession, root: str) -> DataFrame:
     return ingest.modality_availability(load_tables(spark, root, RAW_TABLES))
 
 
-def daily_scores_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return fx.daily_scores_upsert(read_table(spark, root, "daily_scores"))
+def daily_scores_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the latest scores of every participant and day."""
+    return written(fx.daily_scores_upsert(read_table(spark, root, "daily_scores")), "daily_scores", out_dir)
 
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +85,12 @@ def rolling_features(spark: SparkSession, root: str) -> DataFrame:
     return fx.rolling_features(_episodes(spark, root))
 
 
-def core_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return fx.core_feature_matrix(_episodes(spark, root))
+def core_feature_matrix(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the core feature matrix and, beside it, its catalog."""
+    out_dir, matrix = out_dir or new_work_dir(spark, "core-features"), fx.core_feature_matrix(_episodes(spark, root))
+    groups = {"temporal": fx.CALENDAR_COLUMNS, "sleep_history": fx.LAG_COLUMNS + fx.ROLLING_COLUMNS}
+    written(cat.catalog_frame(spark, cat.catalog_rows({g: matrix.select(*c) for g, c in groups.items()}, with_excluded=False)), "feature_catalog", out_dir)
+    return written(matrix, "feature_matrix", out_dir)
 
 
 def lookback_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -113,10 +127,12 @@ def hrv_enhanced_features(spark: SparkSession, root: str) -> DataFrame:
     return fx.hrv_enhanced_features(lookback_stats(spark, root))
 
 
-def build_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    tables = load_tables(spark, root)
-    matrix, _ = cat.build_feature_matrix(tables, _episodes(spark, root))
-    return matrix
+def build_feature_matrix(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the matrix of all features and, beside it, its catalog."""
+    out_dir = out_dir or new_work_dir(spark, "features")
+    matrix, catalog = cat.build_feature_matrix(load_tables(spark, root), _episodes(spark, root))
+    written(catalog, "feature_catalog", out_dir)
+    return written(matrix, "feature_matrix", out_dir)
 
 
 def feature_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from anchorwise.operators import episodes as ep
 from anchorwise.operators import selection as sl
+from anchorwise.session import new_work_dir
 from anchorwise.sources.tables import write_json
 
 BEST_METRICS = ["ap_slow", "ap_success", "f1_slow_tuned", "top20_lift", "brier", "ece"]
 
 
 def run_summary(labelled: DataFrame, valid: DataFrame, roster: DataFrame, comparison: DataFrame,
-                champion: str = "site_aster", key: str = "experiment",
+                champion: str, key: str = "experiment",
                 out_dir: str | None = None) -> DataFrame:
     """Cohort counts, prevalence, winners and the recommendation as ``(item, value)`` text rows.
 
-    With ``out_dir`` the same facts are also written as one JSON record.
+    The same facts are written as one JSON record, to a fresh folder unless ``out_dir`` names one.
     """
     overall = ep.class_summary(labelled, roster).where(F.col("scope") == "all")
     counts = overall.select(F.explode(F.array(
@@ -34,7 +35,7 @@ def run_summary(labelled: DataFrame, valid: DataFrame, roster: DataFrame, compar
     rec = sl.champion_challenger(comparison, key, champion).select(
         F.lit("recommended").alias("item"), F.col("recommended").alias("value"))
     out = sl.summary_items([counts, prev, top, best, rec])
-    if out_dir:
-        record = out.agg(F.map_from_entries(F.collect_list(F.struct("item", "value"))).alias("summary"))
-        write_json(record.coalesce(1), f"{out_dir}/run_summary.json")
+    out = out.checkpoint()  # a few rows, read twice
+    record = out.agg(F.map_from_entries(F.collect_list(F.struct("item", "value"))).alias("summary"))
+    write_json(record.coalesce(1), f"{out_dir or new_work_dir(out.sparkSession, 'summary')}/run_summary.json")
     return out

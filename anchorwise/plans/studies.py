@@ -51,6 +51,7 @@ STANDALONE_SETS = {**{f"{g}_only": [g] for g in ALL_GROUPS},
                    "full_clean_multimodal": ALL_GROUPS}
 LADDER_MODELS = ["logistic_regression", "random_forest", "boosting_long"]
 BENCHMARK_MODELS = list(MODELS)
+CHAMPION = "random_forest|core_behavioral"
 
 
 class StudyData:
@@ -100,32 +101,33 @@ def _set_profile(data: StudyData, sets: dict) -> DataFrame:
     return prof
 
 
-def _ablation(spark: SparkSession, root: str, sets: dict, label: str) -> tuple[DataFrame, StudyData]:
-    data = StudyData(spark, root)
-    out = new_work_dir(spark, label)
-    res = run_study(data.matrix, _experiments(sets, data), out)
-    table = res.summary.join(_set_profile(data, sets), "feature_set", "left")
-    return table, data
+def _ablation(data: StudyData, sets: dict, out_dir: str) -> DataFrame:
+    """Pooled out-of-fold metrics, size and missing rate of each feature set."""
+    res = run_study(data.matrix, _experiments(sets, data), out_dir)
+    return res.summary.join(_set_profile(data, sets), "feature_set", "left")
 
 
-def incremental_ablation(spark: SparkSession, root: str) -> DataFrame:
-    """Logistic out-of-fold results of eight nested feature sets, ranked by the
-    feature-set recipe (slow AP, slow F1, Brier, missingness, 0.25 x size)."""
-    table, _ = _ablation(spark, root, INCREMENTAL_SETS, "incremental")
+def _ranked_sets(table: DataFrame) -> DataFrame:
+    """Feature sets by slow AP, slow F1, Brier score, missing rate and a quarter of their size."""
     ranked = sl.composite_rank(table, "feature_set", sl.FEATURE_SET_RECIPE,
                                score="selection_score", position="selection_rank")
     return ranked.withColumn("is_selected", F.col("selection_rank") == 1)
 
 
+def incremental_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic out-of-fold results of eight nested feature sets, ranked to pick one."""
+    return _ranked_sets(_ablation(StudyData(spark, root), INCREMENTAL_SETS, new_work_dir(spark, "incremental")))
+
+
 def standalone_ablation(spark: SparkSession, root: str) -> DataFrame:
-    """Single groups, core and all, sorted by slow AP then slow F1, stacked with
-    the incremental results."""
-    table, _ = _ablation(spark, root, STANDALONE_SETS, "standalone")
-    w = Window.orderBy(F.col("ap_slow").desc_nulls_last(), F.col("f1_slow_tuned").desc_nulls_last(),
-                       F.col("feature_set"))
-    standalone = table.withColumn("position", F.row_number().over(w).cast("int"))
-    incremental = incremental_ablation(spark, root)
-    return sl.stack_results({"standalone": standalone, "incremental": incremental})
+    """Single groups, core and all by slow AP, then slow F1, stacked with the incremental results.
+
+    All feature sets are one study, so its fits share their passes.
+    """
+    table = _ablation(StudyData(spark, root), INCREMENTAL_SETS | STANDALONE_SETS, new_work_dir(spark, "standalone"))
+    order = Window.orderBy(F.col("ap_slow").desc_nulls_last(), F.col("f1_slow_tuned").desc_nulls_last(), "feature_set")  # a row a feature set
+    standalone = table.where(F.col("feature_set").isin(*STANDALONE_SETS)).withColumn("position", F.row_number().over(order).cast("int"))
+    return sl.stack_results({"standalone": standalone, "incremental": _ranked_sets(table.where(F.col("feature_set").isin(*INCREMENTAL_SETS)))})
 
 
 def imbalance_sensitivity(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +192,8 @@ def model_benchmark(spark: SparkSession, root: str) -> DataFrame:
     ok = table.where(F.col("status") == "ok").withColumn(
         "experiment", F.concat_ws("|", "model_name", "feature_set"))
     ranked = sl.composite_rank(ok, "experiment", sl.BENCHMARK_RECIPE)
-    decision = sl.champion_challenger(ok, "experiment", "random_forest|core_behavioral")
+    known = F.col("model_name").isin(*LADDER_MODELS) & (F.col("experiment") != CHAMPION)  # only new models challenge it
+    decision = sl.champion_challenger(ok.where(~known), "experiment", CHAMPION)
     return attach_row(ranked, decision.select("recommended", "replaced"))
 
 
@@ -269,8 +272,23 @@ def nested_search(spark: SparkSession, root: str, candidates: int = 18, inner_fo
         (F.col("rank") == 1).alias("is_selected"), "outer_ap_slow", "outer_brier", "outer_rows")
 
 
-def model_diagnostics(spark: SparkSession, root: str) -> DataFrame:
-    """Logit inference tables stacked as (table, feature, statistic, value) rows."""
+def _melted(df: DataFrame, table: str, name: str, columns: list[str]) -> DataFrame:
+    """(table, feature, statistic, value) rows of the numeric columns; ``name`` becomes feature."""
+    values = F.array(*[F.struct(F.lit(c).alias("statistic"), F.col(c).cast("double").alias("value")) for c in columns])
+    return df.select(F.lit(table).alias("table"), F.col(name).cast("string").alias("feature"), F.explode(values).alias("s")).select("table", "feature", "s.*")
+
+
+def forest_diagnostics(data: StudyData, candidates: int = 18) -> DataFrame:
+    """The nested search's scores by fold and candidate, and whether its winners replace the usual forest."""
+    tried, study = tune_forest(data, candidates)
+    named = tried.withColumn("name", F.concat_ws("|", "outer_fold", "candidate_id", "parameters"))
+    search = _melted(named, "forest_search", "name", ["mean_inner_ap_slow", "mean_inner_f1_slow", "mean_inner_brier", "rank"])
+    gate = sl.tuning_gate(study.summary, "feature_set", "core_behavioral", "core_behavioral_tuned")
+    return search.unionByName(_melted(gate.withColumn("name", F.lit("random_forest")), "forest_replacement", "name", gate.columns))
+
+
+def model_diagnostics(spark: SparkSession, root: str, candidates: int = 18) -> DataFrame:
+    """Logit inference, the nested forest search and its replacement gate, as (table, feature, statistic, value) rows."""
     from anchorwise.plans import jobs
     coefs = jobs.logit_coefficients(spark, root).unionByName(
         jobs.cluster_robust_coefficients(spark, root))
@@ -290,41 +308,49 @@ def model_diagnostics(spark: SparkSession, root: str) -> DataFrame:
                                                           "lr_statistic", "lr_p_value", "mcfadden_r2",
                                                           "aic", "bic"]])).alias("s")).select(
         "table", "feature", "s.*")
-    return long.unionByName(vif).unionByName(fit_long)
+    return long.unionByName(vif).unionByName(fit_long).unionByName(forest_diagnostics(StudyData(spark, root), candidates))
 
 
 def sleep_onset_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """The full analysis: prevalence, the incremental ablation and its winner,
-    the model ladder on the winning set and a recommendation, as item rows."""
-    data = StudyData(spark, root)
-    out = new_work_dir(spark, "analysis")
-    inc = run_study(data.matrix, _experiments(INCREMENTAL_SETS, data), f"{out}/ablation")
-    table = inc.summary.join(_set_profile(data, INCREMENTAL_SETS), "feature_set", "left")
-    ranked = sl.composite_rank(table, "feature_set", sl.FEATURE_SET_RECIPE,
-                               score="selection_score", position="selection_rank")
-    write_table(ranked, f"{out}/ablation_ranked")
-    winner = ranked.where(F.col("selection_rank") == 1).first()["feature_set"]
-    feats = tuple(data.features_of(INCREMENTAL_SETS[winner]))
-    ladder = run_study(data.matrix, [Experiment(winner, feats, m) for m in LADDER_MODELS],
-                       f"{out}/ladder", tolerate_failures=True)
-    final = sl.composite_rank(ladder.summary, "model_name", sl.FINAL_MODEL_RECIPE)
-    write_table(final, f"{out}/ladder_ranked")
-    valid = ep.valid_episodes(data.tables["sleep_episodes"])
-    prev = ep.threshold_prevalence(valid).select(
-        F.concat(F.lit("slow_rate_"), F.col("cutoff_minutes").cast("string")).alias("item"),
-        F.round("slow_rate", 6).cast("string").alias("value"))
-    base = sl.compare_to_baseline(ladder.summary, "model_name", "logistic_regression",
-                                  ["ap_slow", "ap_success", "f1_slow_tuned"])
+    """The full analysis, as item rows: prevalence, a leakage audit, the feature sets and the
+    chosen one, the models on it, what they rest on, and a recommendation.
+
+    All tables behind the items are written under a fresh folder of the checkpoint root.
+    """
+    data, out = StudyData(spark, root), new_work_dir(spark, "analysis")
+    episodes = ep.build_episode_table(data.tables["sleep_episodes"])
+    sourced, catalog = cat.build_feature_matrix(data.tables, episodes, keep_source=True)
+    write_table(cat.leakage_audit(sourced, catalog), f"{out}/leakage_audit")
+    write_table(_ranked_sets(_ablation(data, INCREMENTAL_SETS, f"{out}/ablation")), f"{out}/feature_sets")
+    winner = spark.read.parquet(f"{out}/feature_sets").where("is_selected").first()["feature_set"]
+    feats = data.features_of(INCREMENTAL_SETS[winner])
+    ladder = run_study(data.matrix, [Experiment(winner, tuple(feats), m) for m in LADDER_MODELS], f"{out}/ladder", tolerate_failures=True)
+    write_table(sl.composite_rank(ladder.summary, "model_name", sl.FINAL_MODEL_RECIPE), f"{out}/models")
+    models = spark.read.parquet(f"{out}/models")
+
+    design = st.prepare(st.study_rows(data.matrix, feats).checkpoint(), feats, [st.Part(0, ratio=0.667)])  # no row is in fold 0
+    fits = [st.Fit(0, list(range(len(feats))), *MODELS[m]) for m in LADDER_MODELS]
+    st.fit_logistics(design, fits[:1])
+    st.fit_blocks(design, fits[1:])
+    weights = [(m, f, float(v)) for m, fit in zip(LADDER_MODELS, fits, strict=True) if fit.models for f, v in zip(feats, fit.importances(), strict=True)]
+    write_table(spark.createDataFrame(weights, "model_name string, feature_name string, importance double"), f"{out}/importances")
+    top = spark.read.parquet(f"{out}/importances").groupBy("model_name").agg(F.max_by("feature_name", "importance").alias("value"))
+
+    def item(df: DataFrame, name, value) -> DataFrame:
+        return df.select((F.lit(name) if isinstance(name, str) else name).alias("item"), value.cast("string").alias("value"))
+
+    base = sl.compare_to_baseline(ladder.summary, "model_name", "logistic_regression", ["ap_slow", "ap_success", "f1_slow_tuned"])
+    audit = spark.read.parquet(f"{out}/leakage_audit").where("is_allowed")
     items = sl.summary_items([
-        prev,
-        spark.createDataFrame([("selected_feature_set", winner)], "item string, value string"),
-        final.where(F.col("position") == 1).select(F.lit("best_model").alias("item"),
-                                                   F.col("model_name").alias("value")),
-        base.select(F.concat(F.lit("beats_logistic_"), F.col("model_name")).alias("item"),
-                    F.col("improves").cast("string").alias("value")),
+        item(ep.threshold_prevalence(ep.valid_episodes(data.tables["sleep_episodes"])), F.concat(F.lit("slow_rate_"), F.col("cutoff_minutes").cast("string")), F.round("slow_rate", 6)),
+        item(audit.agg(F.count_if(F.col("future_rows") > 0).alias("n")), "leaking_features", F.col("n")),
+        item(spark.read.parquet(f"{out}/feature_sets").where("is_selected"), "selected_feature_set", F.col("feature_set")),
+        item(models.where("position = 1"), "recommended_model", F.col("model_name")),
+        item(base, F.concat(F.lit("beats_logistic_"), F.col("model_name")), F.col("improves")),
+        item(top, F.concat(F.lit("top_feature_"), F.col("model_name")), F.col("value")),
     ])
     write_json(items.coalesce(1), f"{out}/summary")
-    return items
+    return spark.read.schema(items.schema).json(f"{out}/summary")
 
 
 # ---------------------------------------------------------------------------

@@ -114,24 +114,3 @@ def write_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet
 def write_json(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with JSON Lines records (array columns kept as lists)."""
     df.write.mode("overwrite").json(path)
-
-
-def read_entity_folders(spark: SparkSession, root: str, modality: str,
-                        schema: T.StructType, entity_col: str = "participant_id",
-                        folder_glob: str = "par_*", fmt: str = "csv") -> DataFrame:
-    """Load one modality stored as one file per entity folder.
-
-    Layout ``<root>/<entity>/<modality>.<fmt>``; the entity id is taken from the
-    folder name of each file.  Fails when no entity folder holds the modality.
-    """
-    pattern = f"{root.rstrip('/')}/{folder_glob}/{modality}.{fmt}"
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    try:
-        df = reader.load(pattern, format=fmt)
-        df = df.select("*", F.col("_metadata.file_path").alias("_file"))
-    except Exception as exc:
-        raise FileNotFoundError(f"no {modality!r} files under {root}") from exc
-    entity = F.regexp_extract("_file", r"/([^/]+)/[^/]+$", 1)
-    return df.withColumn(entity_col, entity).drop("_file")
