@@ -15,6 +15,7 @@ The join follows set relations instead of comparing pairs:
 from __future__ import annotations
 
 import hashlib
+import math
 from fractions import Fraction
 from functools import lru_cache
 
@@ -81,8 +82,10 @@ def _classes(size: int, least: Fraction) -> list[tuple[int, int, np.uint64]]:
         tops.append(top)
     out = []
     for top in tops:
+        low_end = size_class(top)[0]
         if differ := int((1 - least) / (1 + least) * (top + top / least)):  # else only equal sets link
-            spare = min(differ, 3 + differ // 100)
+            empty = differ * math.exp(-low_end / differ)  # blocks that the smallest set of the class leaves empty
+            spare = min(differ, 3 + max(differ // 100, int(1.5 * empty)))
             out.append((differ + 1 + spare, spare, _mix(np.array([top], np.uint64))[0]))
     return out
 
