@@ -47,7 +47,7 @@ class WordTrie:
     bounded however many distinct words a corpus has.
     """
 
-    def __init__(self, spec: str, max_words: int = 1_000_000):
+    def __init__(self, spec: str, max_words: int = 400_000):
         spec = json.loads(spec)
         model = spec["model"]
         self.end, self.vocab, self.max_words = model["end_of_word_suffix"], model["vocab"], max_words
@@ -160,7 +160,7 @@ class WordTrie:
         size = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
         return _lists(np.cumsum(size)[size == 0], pa.array(np.frombuffer(b"".join(codes), np.int32)))
 
-    def encode(self, texts: pa.Array, chars: int = 4_000_000) -> pa.ListArray:
+    def encode(self, texts: pa.Array, chars: int = 2_000_000) -> pa.ListArray:
         """Each text's token ids; takes about ``chars`` bytes at once, so that few words are held apart."""
         texts = pc.fill_null(texts, "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
