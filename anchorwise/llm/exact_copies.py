@@ -17,15 +17,15 @@ def _printed(docs: DataFrame, text_col: str) -> DataFrame:
 def copied_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each text that several rows share: h1, h2, sha, keep_id, group_size.
 
-    Only 128-bit hashes are shuffled to find the groups.  Inside them Spark groups by the
-    text itself, so two texts with one hash are told apart; copies are merged before the
+    Only 128-bit hashes are shuffled to find the groups, and then the texts that are in one.
+    Inside a group Spark groups by the text itself, so two texts with one hash are told apart; copies are merged before the
     shuffle, and a text with very many copies costs no more than one with few.
     """
     body = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), body.alias("body"), F.xxhash64(body).alias("h1"),
                        F.xxhash64(F.lit("second half"), body).alias("h2"))
-    shared = rows.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return (rows.join(shared, ["h1", "h2"], "left_semi")
+    shared = stored(rows.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "shared-hashes")
+    return (rows.join(small_side(shared), ["h1", "h2"], "left_semi")
             .groupBy("h1", "h2", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
             .where("group_size > 1")
             .select("h1", "h2", F.sha2("body", 256).alias("sha"), "keep_id", "group_size"))
