@@ -199,8 +199,8 @@ def shingle_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     # One set for all equal ones in the index lists, and the smallest id of a list to name it.
     entries = (sets.join(equal, "print", "left").where(F.col("first").isNull() | (F.col("first") == F.col("id")))
                .select("id", F.explode("lists").alias("list")))
-    shared = entries.groupBy("list").agg(F.min("id").alias("hood"), F.max("id").alias("last")).where("hood < last").drop("last")
-    hoods = stored(entries.join(shared, "list").select("hood", "id").distinct(), "hoods")
+    shared = stored(entries.groupBy("list").agg(F.min("id").alias("hood"), F.max("id").alias("last")).where("hood < last").drop("last"), "lists")
+    hoods = stored(entries.join(small_side(shared), "list").select("hood", "id").distinct(), "hoods")
 
     texts = rows.join(small_side(hoods.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"])
     links = link_neighbourhoods(hoods, texts, width=width, least=least, sets_per_task=sets_per_task)
