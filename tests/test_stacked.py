@@ -72,6 +72,19 @@ def test_every_row_is_judged_once_and_by_others(matrix, design):
     assert (scores[scores["fit"] % 2 == 0]["fold"] != scores[scores["fit"] % 2 == 0]["key"].map(folds)).all()
 
 
+def test_rows_of_a_study_are_dealt_over_the_cluster(spark, matrix):
+    rows = st.study_rows(matrix.coalesce(1), FEATURES)
+    assert rows.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
+
+
+def test_landed_rows_are_at_their_leaves():
+    x, y = planted(np.random.default_rng(3), 500)
+    used, landed = (np.arange(500) % 5 > 0).astype(int), np.full(500, -1)
+    tree = ln.grow(ln.Bins(x), (used * (y - 0.5))[None], (used * 0.25)[None], used[None], np.random.default_rng(0), depth=4, leaf=3, per_tree=True, l2=1.0, landed=landed)
+    assert ((landed < 0) == (used == 0)).all() and len(set(landed[used > 0])) > 8
+    assert (tree.value[landed[used > 0]] == tree.leaves(x[used > 0])[0]).all()
+
+
 def test_later_rows_never_train_a_past_part(design):
     part = st.Part(2, past=True)
     st.prepare(design.rows, FEATURES, [part])
