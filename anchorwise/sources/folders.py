@@ -8,6 +8,7 @@ Lists are JSON.  Characters of a participant id that folder names can't have are
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -50,23 +51,31 @@ def export_folders(tables: dict[str, DataFrame], root: str, *, entity: str = "pa
     """Write each modality's rows into the folders of their participants; rows without one are left out.
 
     Spark writes a folder for each participant and modality, which is then given its final name.
+    A participant's rows are brought together first, so there are few files, and all modalities
+    are written at the same time.
     """
     spark = next(iter(tables.values())).sparkSession
-    jvm = spark.sparkContext._jvm
-    top = jvm.org.apache.hadoop.fs.Path(root)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    top = path(root)
     fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for name, df in tables.items():
-        rows = nan_to_null_all(df.where(F.col(entity).isNotNull()))
+
+    def export(name: str) -> None:
+        rows = nan_to_null_all(tables[name].where(F.col(entity).isNotNull()))
         columns = [_to_line(f.name).alias(f.name) if _is_text(f) else F.to_json(f.name).alias(f.name) if _is_list(f) else F.col(f.name)
                    for f in rows.schema if f.name != entity]
         staging = new_work_dir(spark, f"folders-{name}")
-        rows.select(F.concat(F.lit(PREFIX), F.col(entity)).alias("folder"), *columns).write.options(**CSV).partitionBy("folder").csv(staging)
-        for found in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
-            folder = found.getPath().getName()
-            if found.isDirectory() and folder.startswith("folder="):
-                own = jvm.org.apache.hadoop.fs.Path(top, folder.removeprefix("folder="))
+        (rows.select(F.concat(F.lit(PREFIX), F.col(entity)).alias("folder"), *columns).hint("rebalance", F.col("folder"))
+         .write.options(**CSV).partitionBy("folder").csv(staging))
+        for found in fs.listStatus(path(staging)):
+            written = found.getPath()
+            folder = written.getName()
+            if folder.startswith("folder="):
+                own = path(top, folder.removeprefix("folder="))
                 fs.mkdirs(own)
-                fs.rename(found.getPath(), jvm.org.apache.hadoop.fs.Path(own, f"{name}.csv"))
+                fs.rename(written, path(own, f"{name}.csv"))
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(export, tables))
 
 
 def read_entity_folders(spark: SparkSession, root: str, modality: str, *, schema: T.StructType | None = None,

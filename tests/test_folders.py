@@ -34,6 +34,15 @@ def test_odd_tables_survive(spark, odd):
     assert {(r["participant_id"], r["modality"]): r["records"] for r in counts.collect()} == want
 
 
+def test_a_participant_has_one_file_a_modality(spark):
+    at = dt.datetime(2024, 1, 2)
+    rows = [(i, f"p{i % 3}", at, 0.1, None, 1.0, [i], "made up") for i in range(60)]
+    root = new_work_dir(spark, "delivery")
+    export_folders({"mood_reports": spark.createDataFrame(rows, SCHEMAS["mood_reports"]).repartition(6)}, root)
+    found = read_entity_folders(spark, root, "mood_reports")
+    assert len(found.inputFiles()) == 3 and found.count() == 60
+
+
 def test_no_folder_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         load_participant_folders(spark, new_work_dir(spark, "nothing"), new_work_dir(spark, "loaded"))
