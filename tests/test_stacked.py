@@ -85,6 +85,16 @@ def test_landed_rows_are_at_their_leaves():
     assert (tree.value[landed[used > 0]] == tree.leaves(x[used > 0])[0]).all()
 
 
+def test_a_step_lands_left_out_rows_and_sums_equal_features_once():
+    x, y = planted(np.random.default_rng(3), 500)
+    x, used = np.column_stack([x, 2 * x[:, 0]]), (np.arange(500) % 5 > 0).astype(int)
+    bins = ln.Bins(x)
+    assert bins.same.tolist() == [*range(x.shape[1] - 1), 0]
+    tree, landed = ln.grow_step(bins, used * (y - 0.5), used * 0.25, used, np.arange(x.shape[1])[::-1], depth=4, leaf=3, l2=1.0)
+    assert (tree.value[landed] == tree.leaves(x)[0]).all()
+    assert x.shape[1] - 1 in tree.feature and 0 not in tree.feature[tree.gain > 0]  # of equal features the first tried one
+
+
 def test_later_rows_never_train_a_past_part(design):
     part = st.Part(2, past=True)
     st.prepare(design.rows, FEATURES, [part])
