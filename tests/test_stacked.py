@@ -95,6 +95,30 @@ def test_a_step_lands_left_out_rows_and_sums_equal_features_once():
     assert x.shape[1] - 1 in tree.feature and 0 not in tree.feature[tree.gain > 0]  # of equal features the first tried one
 
 
+def test_only_the_smaller_side_of_a_large_node_is_summed(monkeypatch):
+    x, y = planted(np.random.default_rng(3), 3000)
+    bins, one, summed, plain = ln.Bins(x), np.ones(3000), [], ln._histograms
+    grown = {}
+    for near in (10_000, 100):
+        monkeypatch.setattr(ln, "NEAR", near)
+        monkeypatch.setattr(ln, "_histograms", lambda b, f, w, node, count, without: summed.append(np.count_nonzero((node > 0) & ~np.isin(node, without + 1))) or plain(b, f, w, node, count, without))
+        summed.clear()
+        grown[near] = *ln.grow_step(bins, y - 0.5, one / 4, one, np.arange(6), depth=4, leaf=3, l2=1.0), sum(summed)
+    (whole, ends, many), (halved, same_ends, few) = grown.values()
+    assert whole.cut.tolist() == halved.cut.tolist() and (ends == same_ends).all() and np.allclose(whole.value, halved.value)
+    assert many > 11_000 and few < 6_000
+
+
+@pytest.mark.parametrize("depth", [2, 5, 12])
+def test_trees_summed_together_equal_their_leaves(depth):
+    x, y = planted(np.random.default_rng(5), 900)
+    forest = ln.fit_forest(x, y, np.ones(900, int), np.ones(900), np.random.default_rng(0), trees=7, depth=depth)
+    boosted = ln.fit_boosted(x, y, np.ones(900, int), np.ones(900), np.random.default_rng(0), rounds=7, depth=depth, rate=0.1)
+    for trees in (forest.groups, [boosted.trees]):
+        assert (trees[0].apart() is None) == (depth == 12)
+        assert (ln.summed(trees, x) == sum(g.leaves(x).sum(0) for g in trees)).all()
+
+
 def test_later_rows_never_train_a_past_part(design):
     part = st.Part(2, past=True)
     st.prepare(design.rows, FEATURES, [part])
