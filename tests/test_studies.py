@@ -1,5 +1,7 @@
 """Out-of-fold predictions and single-model fits: structure and leakage invariants."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,10 @@ def test_kernel_svm_scores_are_calibrated_probabilities(spark, sf001):
     assert len(got) == core.count()
     assert got["p_success"].between(0, 1).all()
     assert got["p_success"].nunique() > 1
+
+
+def test_steps_run_at_the_same_time_and_keep_their_order():
+    both = Barrier(2, timeout=20)
+    assert studies.together(lambda: (both.wait(), "a")[1], lambda: (both.wait(), "b")[1]) == ["a", "b"]
+    with pytest.raises(ValueError, match="second"):
+        studies.together(lambda: 1, lambda: int("second"))
